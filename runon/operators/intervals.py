@@ -64,6 +64,9 @@ def overlap_join(
     lb = bin_intervals(left, ls, le, bin_size, "_bin")
     rb = bin_intervals(right, rs, re, bin_size, "_bin")
     if broadcast_right is None:
+        # The region side is cached so that the size check and the join read
+        # it once; it is broadcast only when its row count is proven small.
+        rb = rb.persist()
         broadcast_right = at_most_rows(rb, BROADCAST_MAX_ROWS)
     if broadcast_right:
         rb = F.broadcast(rb)

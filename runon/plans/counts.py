@@ -181,6 +181,29 @@ class Normalisation:
         self.expressed = normalise.expressed_long_genes(longs, self.cutoffs, rule)
         self.size_factors = normalise.size_factors(longs, self.expressed, samples)
 
+    def model_factors(self) -> DataFrame:
+        """Size factors for model fitting, with the basis they come from.
+
+        When no long-gene end is above background in every sample the strict
+        factors are null; the model then uses totals over all long-gene ends
+        ('all_long_ends'), and 1.0 when even those are zero ('unit').
+        """
+        strict = self.size_factors.select("sample", F.col("size_factor").alias("_strict"))
+        every = self.long_end_counts.groupBy("sample").agg(F.sum("count").alias("_t"))
+        mean_t = every.agg(F.avg("_t")).scalar()
+        relaxed = every.select("sample", F.try_divide(F.col("_t").cast("double"), mean_t).alias("_relaxed"))
+        joined = strict.join(relaxed, "sample", "left")
+        all_strict = joined.agg(F.bool_and(F.coalesce(F.col("_strict") > 0, F.lit(False)))).scalar()
+        all_relaxed = joined.agg(F.bool_and(F.coalesce(F.col("_relaxed") > 0, F.lit(False)))).scalar()
+        return joined.select(
+            "sample",
+            F.when(all_strict, F.col("_strict")).when(all_relaxed, F.col("_relaxed")).otherwise(F.lit(1.0)).alias("size_factor"),
+            F.when(all_strict, F.lit("expressed_long_ends"))
+            .when(all_relaxed, F.lit("all_long_ends"))
+            .otherwise(F.lit("unit"))
+            .alias("basis"),
+        )
+
 
 def background_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten times the mean per-base desert density, per sample."""
