@@ -50,7 +50,7 @@ def _text(html: Column) -> Column:
     out = F.regexp_replace(html, r"<[^>]*>", "")
     for entity, char in ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.regexp_replace(out, r"^\s+|\s+$", "")
+    return F.regexp_replace(out, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def extract_sample_titles(pages: DataFrame) -> DataFrame:
