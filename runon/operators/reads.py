@@ -101,12 +101,43 @@ def adapter_cut(seq: str = "seq", adapter: str = "adapter", error_rate: float =
     )
 
 
-def trim_adapter(reads: DataFrame, adapters: DataFrame) -> DataFrame:
-    """Remove the 3' adapter chosen for each sample (one adapter row per sample, broadcast)."""
+def adapter_pattern(adapter: str, error_rate: float = 0.1, min_overlap: int = 2) -> str:
+    """Regular expression whose leftmost match is the adapter cut of ``adapter_cut``.
+
+    For each overlap ``m`` (the whole adapter anywhere, shorter prefixes only
+    at the read end) the alternatives allow ``floor(error_rate * m)``
+    substituted positions; '.' also matches N, which counts as a mismatch.
+    """
+    from itertools import combinations
+
+    alternatives = []
+    for m in range(len(adapter), min_overlap - 1, -1):
+        prefix = adapter[:m]
+        allowed = int(error_rate * m + 1e-9)
+        end = "" if m == len(adapter) else "$"
+        for k in range(allowed, -1, -1):
+            for spots in combinations(range(m), k):
+                alt = "".join("." if j in spots else prefix[j] for j in range(m))
+                alternatives.append(alt + end)
+    return "(" + "|".join(dict.fromkeys(alternatives)) + ")"
+
+
+def trim_adapter(reads: DataFrame, adapters: DataFrame, error_rate: float = 0.1, min_overlap: int = 2) -> DataFrame:
+    """Remove the 3' adapter chosen for each sample (one adapter row per sample, broadcast).
+
+    The standard adapters are matched with a precompiled regular expression
+    (``regexp_instr`` gives the leftmost cut in the JVM); any other adapter
+    falls back to the array comparison of ``adapter_cut``.
+    """
     per_sample = adapters.select("sample", "adapter")
     joined = reads.join(F.broadcast(per_sample) if at_most_rows(per_sample, 100_000) else per_sample, "sample", "left")
     joined = joined.withColumn("adapter", F.coalesce(F.col("adapter"), F.lit(DEFAULT_ADAPTER)))
-    joined = joined.withColumn("_cut", adapter_cut())
+    useq = F.upper(F.col("seq"))
+    cut = adapter_cut(error_rate=error_rate, min_overlap=min_overlap)
+    for _, a in reversed(ADAPTERS):
+        pos = F.regexp_instr(useq, F.lit(adapter_pattern(a, error_rate, min_overlap)), F.lit(0))
+        cut = F.when(F.col("adapter") == a, F.when(pos > 0, pos - 1).otherwise(F.length("seq"))).otherwise(cut)
+    joined = joined.withColumn("_cut", cut)
     return joined.select(
         *[c for c in reads.columns if c not in ("seq", "qual")],
         F.expr("substr(seq, 1, _cut)").alias("seq"),
