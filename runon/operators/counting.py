@@ -129,6 +129,33 @@ def infer_strandedness(alignments: DataFrame, genes: DataFrame, threshold: float
     )
 
 
+def library_type_of(records: DataFrame, genes: DataFrame, samples: Column, threshold: float = 0.70) -> str:
+    """Library type of the first sample (byte order) from informative placed records.
+
+    ``records``: ``sample, chrom, start, end, strand`` already filtered to
+    primary, unique records with second mates flipped.
+    """
+    gene_iv = genes.filter(F.col("strand").isin("+", "-")).select(
+        "chrom", F.col("start").alias("_gs"), F.col("end").alias("_ge"), F.col("strand").alias("_gstrand")
+    ).distinct()
+    first = records.sparkSession.range(1).select(F.element_at(samples, 1).alias("sample"))
+    mine = records.join(first, "sample", "left_semi").withColumn("_rid", F.monotonically_increasing_id())
+    pairs = overlap_join(mine, gene_iv, ("start", "end"), ("_gs", "_ge"))
+    per = pairs.groupBy("_rid").agg(F.first("strand").alias("s"), F.min("_gstrand").alias("lo"), F.max("_gstrand").alias("hi"))
+    row = per.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("lo") == F.col("hi")) & (F.col("lo") == F.col("s"))).alias("same"),
+        F.count_if((F.col("lo") == F.col("hi")) & (F.col("lo") != F.col("s"))).alias("opp"),
+    ).first()
+    if not row or not row["n"]:
+        return UNSTRANDED
+    if row["opp"] / row["n"] > threshold:
+        return FIRSTSTRAND
+    if row["same"] / row["n"] > threshold:
+        return SECONDSTRAND
+    return UNSTRANDED
+
+
 # Name rewrites that reduce Pol III gene and transposon copy names to a family,
 # applied in this order; a pattern that does not match leaves the name as is.
 FAMILY_REWRITES = (

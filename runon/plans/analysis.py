@@ -84,14 +84,14 @@ class Analysis:
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-gene count vectors with sample order, size factors and the ~condition design."""
-    return Analysis(Study(spark, data_dir)).model_table().select(
+    return Analysis(Study(spark, data_dir, share_counts=True)).model_table().select(
         "gene_id", "samples", "counts", "size_factors", "conditions", "design"
     )
 
 
 def estimate_dispersions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gene-wise, trend and shrunken negative-binomial dispersions per gene."""
-    disp, info = Analysis(Study(spark, data_dir)).dispersions()
+    disp, info = Analysis(Study(spark, data_dir, share_counts=True)).dispersions()
     return disp.select(
         "gene_id", "base_mean", "base_var", "disp_gene", "disp_trend", "disp_map", "dispersion", "disp_outlier",
         F.lit(info["trend"]).alias("trend_type"), F.lit(info["prior_var"]).alias("prior_var"),
@@ -100,46 +100,46 @@ def estimate_dispersions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wald_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-gene NB fit and Wald test of Dex_TNF_10min over Dex_noTNF_10min."""
-    return Analysis(Study(spark, data_dir)).tested().select(
+    return Analysis(Study(spark, data_dir, share_counts=True)).tested().select(
         "gene_id", "base_mean", "dispersion", "log2_fold_change", "lfc_se", "stat", F.col("pvalue_raw").alias("pvalue")
     )
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wald p-values with genes of extreme Cook's distance nulled (conditions with 3+ replicates)."""
-    return Analysis(Study(spark, data_dir)).tested().select(
+    return Analysis(Study(spark, data_dir, share_counts=True)).tested().select(
         "gene_id", "max_cooks", "cooks_outlier", F.col("pvalue_raw").alias("pvalue_before"), "pvalue"
     )
 
 
 def adjust_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benjamini-Hochberg adjusted p-values after independent filtering at alpha 0.05."""
-    return Analysis(Study(spark, data_dir)).results().select("gene_id", "base_mean", "pvalue", "padj")
+    return Analysis(Study(spark, data_dir, share_counts=True)).results().select("gene_id", "base_mean", "pvalue", "padj")
 
 
 def differential_transcription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full test of filtered gene bodies, normalised by long-gene-end size factors."""
-    return Analysis(Study(spark, data_dir)).results()
+    return Analysis(Study(spark, data_dir, share_counts=True)).results()
 
 
 def vst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance-stabilised counts per gene and sample."""
-    return Analysis(Study(spark, data_dir)).stabilised()
+    return Analysis(Study(spark, data_dir, share_counts=True)).stabilised()
 
 
 def sample_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of samples over the 500 most variable stabilised genes."""
-    return Analysis(Study(spark, data_dir)).pca()
+    return Analysis(Study(spark, data_dir, share_counts=True)).pca()
 
 
 def ma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """MA-plot table of the test results."""
-    return model.ma_table(Analysis(Study(spark, data_dir)).results())
+    return model.ma_table(Analysis(Study(spark, data_dir, share_counts=True)).results())
 
 
 def regulation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Significant up- and down-regulated genes and their ratio."""
-    return model.regulation_summary(Analysis(Study(spark, data_dir)).results())
+    return model.regulation_summary(Analysis(Study(spark, data_dir, share_counts=True)).results())
 
 
 def batch_design_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def batch_design_test(spark: SparkSession, data_dir: str) -> DataFrame:
     The caller's batch is the study a sample was sequenced in, taken from the
     run table through the sample accession at the start of the sample name.
     """
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, share_counts=True)
     design = samples.derive_design(study.alignments).drop("batch")
     runs = study.table("run_table").select("sample_accession", "study").distinct()
     acc = F.regexp_extract("sample", r"^([A-Za-z]+[0-9]+)_", 1)
@@ -173,7 +173,7 @@ def counts_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one 'summary' row carries the regulation counts, 'pca' rows carry sample
     coordinates.
     """
-    analysis = Analysis(Study(spark, data_dir))
+    analysis = Analysis(Study(spark, data_dir, share_counts=True))
     res = analysis.results()
     ma = model.ma_table(res).select("gene_id", "x", "y", "color", "shape")
     genes = res.join(ma, "gene_id").select(

@@ -125,37 +125,37 @@ def promoter_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_promoters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promoter rows with mean RPM over samples strictly above 1."""
-    return Selection(Study(spark, data_dir)).active
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).active
 
 
 def top_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most active, most downstream transcript of each gene."""
-    return Selection(Study(spark, data_dir)).top
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).top
 
 
 def select_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body counts of each gene's chosen transcript."""
-    return Selection(Study(spark, data_dir)).selected.select(*COUNT_COLUMNS)
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).selected.select(*COUNT_COLUMNS)
 
 
 def unselected_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes without a selected body."""
-    return Selection(Study(spark, data_dir)).unselected
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).unselected
 
 
 def neighbour_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected bodies whose transcript lies over 1 kb from the nearest unselected gene."""
-    return Selection(Study(spark, data_dir)).kept
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).kept
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving the RPM, best-transcript and distance steps."""
-    return Selection(Study(spark, data_dir)).funnel()
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).funnel()
 
 
 def filter_gene_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw body counts of one isolated, most active transcript per gene."""
-    return Selection(Study(spark, data_dir)).filtered_counts()
+    return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).filtered_counts()
 
 
 # ---- normalisation ----------------------------------------------------------
@@ -207,29 +207,29 @@ class Normalisation:
 
 def background_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten times the mean per-base desert density, per sample."""
-    return Normalisation(Study(spark, data_dir)).cutoffs
+    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).cutoffs
 
 
 def expressed_long_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-gene ends denser than the background cutoff in every sample."""
-    return Normalisation(Study(spark, data_dir)).expressed
+    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).expressed
 
 
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sample totals over expressed long-gene ends divided by their mean."""
-    return Normalisation(Study(spark, data_dir)).size_factors
+    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).size_factors
 
 
 def normalize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered body counts divided by size factors, with each gene's mean and variance."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, share_counts=True)
     counts = Selection(study).filtered_counts()
     return normalise.normalize_counts(counts, Normalisation(study).size_factors)
 
 
 def exclude_samples(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ()) -> DataFrame:
     """Desert, long-gene-end and filtered body counts without the named samples."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, share_counts=True)
     counts = study.count_all().filter(F.col("region_set").isin("deserts", "long_gene_ends"))
     bodies = Selection(study).filtered_counts().select(
         F.lit("filtered_bodies").alias("region_set"),

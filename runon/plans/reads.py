@@ -114,3 +114,86 @@ def chrom_sizes_from_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples and mates present as FASTQ files, top-level files preferred."""
     return samples.discover_samples(read_table(spark, data_dir, "fastq_reads").select("path"))
+
+
+def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rRNA-depleted reads placed on the genome: best ungapped placements or an unmapped row."""
+    from runon.operators.mapping import place_reads
+
+    r = Reads(spark, data_dir)
+    kept, _ = r.trimmed()
+    depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="both")
+    genome = r.sequences(GENOME)
+    sizes = chrom_sizes_from_sequences(spark, data_dir)
+    return place_reads(depleted, genome, sizes)
+
+
+def _stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """Read a finished stage from ``folder/name``, or build, write and read it.
+
+    A stage is finished when its ``_SUCCESS`` marker exists, so a rerun after
+    a stop recomputes only missing stages and never appends twice.
+    """
+    import os
+
+    path = os.path.join(folder, name)
+    if not os.path.exists(os.path.join(path, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    import hashlib
+    import os
+
+    from runon.streaming.jobs import work_dir
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(work_dir(spark), job, tag)
+
+
+def placements_as_records(placed: DataFrame) -> DataFrame:
+    """Mapped placements in the record layout counting expects (sample, chrom, start, end, strand)."""
+    return placed.filter(F.col("chrom").isNotNull()).select("sample", "chrom", "start", "end", "strand", "mate", "n_loci")
+
+
+def fastq_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw FASTQ to the four region count tables, every stage written and reused after a stop."""
+    from runon.operators import counting
+    from runon.operators.mapping import place_reads
+    from runon.plans.study import Study
+
+    folder = _run_folder(spark, data_dir, "fastq_to_counts")
+    r = Reads(spark, data_dir, selected_only=True)
+    ingested = _stage(spark, folder, "ingested", lambda: r.ingested)
+    trimmed = _stage(spark, folder, "trimmed", lambda: ops.trim_reads(ingested)[0])
+    depleted = _stage(spark, folder, "depleted", lambda: ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0])
+    sizes = chrom_sizes_from_sequences(spark, data_dir)
+    placed = _stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME), sizes))
+    records = placements_as_records(placed)
+    study = Study(spark, data_dir)
+    samples_col = ingested.select(F.sort_array(F.collect_set("sample"))).scalar()
+    # Library type from unique placements of the first sample, second mates flipped.
+    unique = records.filter(F.col("n_loci") == 1).withColumn(
+        "strand",
+        F.when(F.col("mate") == 2, F.when(F.col("strand") == "+", F.lit("-")).otherwise(F.lit("+"))).otherwise(F.col("strand")),
+    )
+    lib = counting.library_type_of(unique, study.genes, samples_col)
+    union = study.region_set_union()
+    counts = counting.count_overlaps(union, records, samples_col, lib)
+    return counts.select("region_set", "chrom", "start", "end", "gene_id", "transcript_id", "strand", "sample", "count")
+
+
+def legacy_paired_remap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired samples: trim, drop pairs with any rRNA mate, place, and report blacklist-masked depth runs."""
+    from runon.operators import coverage
+    from runon.operators.mapping import place_reads
+
+    r = Reads(spark, data_dir)
+    paired = r.ingested.filter(F.col("mate").isin(1, 2))
+    kept, _ = ops.trim_reads(paired)
+    depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="either")
+    placed = place_reads(depleted, r.sequences(GENOME), chrom_sizes_from_sequences(spark, data_dir))
+    records = placements_as_records(placed).select("sample", "chrom", "start", "end")
+    blacklist = read_table(spark, data_dir, "blacklist").select("chrom", "start", "end")
+    return coverage.depth_runs(coverage.exclude_overlapping(records, blacklist))

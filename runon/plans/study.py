@@ -21,10 +21,15 @@ REGION_SETS = ("long_gene_ends", "deserts", "promoters", "bodies")
 class Study:
     """Lazily built DataFrames of one study stored as Parquet tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, treatment_min: float = 10):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, treatment_min: float = 10, share_counts: bool | tuple[str, ...] = False
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.treatment_min = treatment_min
+        # Jobs that need several region sets count them all in one pass over
+        # the alignments and keep that table (see ``shared_counts``).
+        self.share_counts = share_counts
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -92,8 +97,30 @@ class Study:
         row = self.strandedness.orderBy("sample").select("library_type").first()
         return row[0] if row is not None else counting.UNSTRANDED
 
+    @cached_property
+    def shared_counts(self) -> DataFrame:
+        """All four region sets counted once (opposite strand), kept for reuse.
+
+        The table has one row per region row and sample; it is checkpointed
+        to the shared folder when one is configured, else cached.
+        """
+        from runon.operators.model import materialize
+
+        sets = REGION_SETS if self.share_counts is True else tuple(self.share_counts)
+        union = self.region_set_union(sets)
+        counted = counting.count_overlaps(union, self.counted, self.samples, counting.FIRSTSTRAND)
+        return materialize(counted)
+
     def count(self, region_set: str, library_type: str = counting.FIRSTSTRAND) -> DataFrame:
         """Counts of one region set per region row and sample, zeros included."""
+        shared = REGION_SETS if self.share_counts is True else tuple(self.share_counts or ())
+        if region_set in shared and library_type == counting.FIRSTSTRAND:
+            part = self.shared_counts.filter(F.col("region_set") == region_set).drop("region_set")
+            if region_set == "long_gene_ends":
+                return part.drop("transcript_id")
+            if region_set == "deserts":
+                return part.select("chrom", "start", "end", "sample", "count")
+            return part
         if region_set == "deserts":
             return counting.count_overlaps(self.deserts, self.counted, self.samples, stranded=False)
         source = {
@@ -103,8 +130,8 @@ class Study:
         }[region_set]
         return counting.count_overlaps(source, self.counted, self.samples, library_type)
 
-    def region_set_union(self) -> DataFrame:
-        """The four counted region sets in one table tagged by ``region_set``."""
+    def region_set_union(self, sets: tuple[str, ...] = REGION_SETS) -> DataFrame:
+        """The counted region sets in one table tagged by ``region_set``."""
         parts = [
             self.long_gene_ends.select(
                 F.lit("long_gene_ends").alias("region_set"),
@@ -122,6 +149,7 @@ class Study:
             self.promoters.select(F.lit("promoters").alias("region_set"), "chrom", "start", "end", "gene_id", "transcript_id", "strand"),
             self.bodies.select(F.lit("bodies").alias("region_set"), "chrom", "start", "end", "gene_id", "transcript_id", "strand"),
         ]
+        parts = [p for p, name in zip(parts, REGION_SETS) if name in sets]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
