@@ -263,10 +263,9 @@ def materialize(df: DataFrame) -> DataFrame:
     is checkpointed there and survives lost executors; otherwise it is
     cached and recomputed from its inputs if a cached block is lost.
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        spark.sparkContext.setCheckpointDir(folder)
+    from runon.session import checkpoint_dir
+
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     cached = df.persist()
     cached.count()

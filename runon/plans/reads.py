@@ -146,7 +146,7 @@ def _run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     import hashlib
     import os
 
-    from runon.streaming.jobs import work_dir
+    from runon.session import work_dir
 
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), job, tag)

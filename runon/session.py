@@ -17,7 +17,9 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, memory: str = "16g") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, memory: str = "16g", checkpoint: str | None = None
+) -> SparkSession:
     """A local session for development and tests (``local[cores]``)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -28,19 +30,36 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, memory:
     )
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``; set ``fallback`` only when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return fallback
-    return None
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context), if any."""
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return folder
+    return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession) -> str:
+    """Folder for checkpoints, stage outputs and stream state.
+
+    It is the shared folder of ``spark.checkpoint.dir``. Only when none is
+    configured (a local session) is a fresh folder made and registered as
+    the context's checkpoint folder.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="runon-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

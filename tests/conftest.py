@@ -11,7 +11,9 @@ from runon.session import local_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, memory="8g")
+    import tempfile
+
+    session = local_session(cores=8, shuffle_partitions=8, memory="8g", checkpoint=tempfile.mkdtemp(prefix="runon-test-"))
     yield session
     session.stop()
 
