@@ -93,8 +93,16 @@ class Study:
         return counting.infer_strandedness(self.alignments, self.genes)
 
     def library_type(self) -> str:
-        """Library type of the first sample in byte order (one small row to the driver)."""
-        row = self.strandedness.orderBy("sample").select("library_type").first()
+        """Library type of the first sample in byte order.
+
+        Only that sample's records are read: its name comes to the driver as
+        one literal, so the filter reaches the Parquet scan.
+        """
+        first = self.alignments.agg(F.min("sample")).first()[0]
+        if first is None:
+            return counting.UNSTRANDED
+        mine = self.alignments.filter(F.col("sample") == F.lit(first))
+        row = counting.infer_strandedness(mine, self.genes).select("library_type").first()
         return row[0] if row is not None else counting.UNSTRANDED
 
     @cached_property
