@@ -230,22 +230,40 @@ def contig_kmers(sequences: DataFrame, k: int = 25) -> DataFrame:
     ).select("path", "contig", "offset", "seq", F.concat("seq", F.coalesce("_head", F.lit(""))).alias("_ext"))
     # Words are cut inside one array expression so that exploded rows carry a
     # single 25-base word, not a copy of the whole extended chunk.
-    # Substrings of a long UTF-8 string cost time proportional to their
-    # offset, so words are cut from an array of single bases instead.
-    words = ext.withColumn("_chars", F.split("_ext", "")).select(
-        "path",
-        "contig",
-        "offset",
-        F.explode(
+    return words_at_positions(ext, "seq", "_ext", k).filter(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$")).select(
+        "kmer", "path", "contig", "pos"
+    )
+
+
+def words_at_positions(ext: DataFrame, seq: str, extended: str, k: int, piece: int = 200) -> DataFrame:
+    """The k-base word starting at every position of ``seq`` (read from ``extended``).
+
+    Long chunks are first cut into ``piece``-base pieces overlapping by
+    ``k - 1`` (one small array expression per chunk), so exploding positions
+    copies short strings and every word is a short, code-generated substring.
+    """
+    pieces = ext.select(
+        *[c for c in ext.columns if c not in (seq, extended)],
+        F.posexplode(
             F.expr(
-                f"filter(transform(sequence(0, length(seq) - 1), p -> named_struct('p', p, 'k', array_join(slice(_chars, p + 1, {k}), ''))),"
-                f" w -> length(w.k) = {k} AND w.k RLIKE '^[ACGT]+$')"
+                f"transform(sequence(0, CAST(ceil(length({seq}) / {piece}) AS INT) - 1),"
+                f" i -> substr({extended}, i * {piece} + 1, {piece} + {k - 1}))"
             )
-        ).alias("_w"),
+        ).alias("_i", "_piece"),
+        F.length(seq).alias("_len"),
+    )
+    per = pieces.select(
+        *[c for c in pieces.columns if c not in ("_piece", "_i", "_len")],
+        "_piece",
+        (F.col("_i") * piece).alias("_base"),
+        F.explode(F.sequence(F.lit(0), F.least(F.lit(piece), F.col("_len") - F.col("_i") * piece) - 1)).alias("_p"),
     )
-    return words.select(
-        F.col("_w.k").alias("kmer"), "path", "contig", (F.col("offset") + F.col("_w.p")).alias("pos")
+    out = per.select(
+        *[c for c in per.columns if c not in ("_piece", "_base", "_p", "offset")],
+        F.expr(f"substr(_piece, _p + 1, {k})").alias("kmer"),
+        (F.col("offset") + F.col("_base") + F.col("_p")).alias("pos"),
     )
+    return out.filter(F.length("kmer") == k)
 
 
 def read_kmers(reads: DataFrame, k: int = 25) -> DataFrame:
