@@ -51,8 +51,11 @@ class Analysis:
         if exclude:
             self.design = self.design.filter(~F.col("sample").isin(*exclude))
 
-    def model_table(self) -> DataFrame:
-        return model.model_table(self.counts, self.factors, self.design, self.control, self.batch)
+    def model_table(self, strict_factors: bool = False) -> DataFrame:
+        """The per-gene model table; ``strict_factors`` uses the size factors as defined
+        (null when no long-gene end is expressed) instead of the fitting fallback."""
+        factors = self.norm.size_factors if strict_factors else self.factors
+        return model.model_table(self.counts, factors, self.design, self.control, self.batch)
 
     def dispersions(self):
         if not hasattr(self, "_disp"):
@@ -84,7 +87,7 @@ class Analysis:
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-gene count vectors with sample order, size factors and the ~condition design."""
-    return Analysis(Study(spark, data_dir, share_counts=True)).model_table().select(
+    return Analysis(Study(spark, data_dir, share_counts=True)).model_table(strict_factors=True).select(
         "gene_id", "samples", "counts", "size_factors", "conditions", "design"
     )
 
