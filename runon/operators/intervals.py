@@ -21,6 +21,8 @@ DEFAULT_BIN = 16384
 # Largest number of binned rows of the region side that is broadcast to every
 # task of an overlap join; larger region sets use a shuffled join instead.
 BROADCAST_MAX_ROWS = 2_000_000
+# Salt buckets per (chrom, bin) key when the region side must be shuffled.
+SALTS = 16
 
 
 def at_most_rows(df: DataFrame, max_rows: int) -> bool:
@@ -69,8 +71,14 @@ def overlap_join(
         rb = rb.persist()
         broadcast_right = at_most_rows(rb, BROADCAST_MAX_ROWS)
     if broadcast_right:
-        rb = F.broadcast(rb)
-    joined = lb.join(rb, [chrom, "_bin"], "inner")
+        joined = lb.join(F.broadcast(rb), [chrom, "_bin"], "inner")
+    else:
+        # Shuffled join: a hot bin (reads piling up on one contig) is split by
+        # a salt on the large side, with the region side copied per salt.
+        salts = SALTS
+        lb = lb.withColumn("_salt", F.pmod(F.xxhash64(*lb.columns), F.lit(salts)))
+        rb = rb.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        joined = lb.join(rb, [chrom, "_bin", "_salt"], "inner").drop("_salt")
     keep = (
         (F.col(ls) < F.col(re))
         & (F.col(rs) < F.col(le))

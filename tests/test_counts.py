@@ -12,3 +12,19 @@ def test_count_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, data_dir)
     assert_same(got, duck(data_dir, sql_text(name)))
+
+
+@pytest.mark.parametrize("broadcast,bin_size", [(True, 16384), (False, 16384), (True, 1000), (False, 250000)])
+def test_overlap_join_independent_of_strategy_and_bin(spark, odd, broadcast, bin_size):
+    from pyspark.sql import functions as F
+
+    from runon.operators import intervals
+    from runon.plans.study import Study
+    from runon.sources.alignments import mapped_records
+
+    study = Study(spark, odd)
+    rec = mapped_records(study.alignments).select("sample", "qname", "chrom", "start", "end")
+    genes = study.genes.select("chrom", F.col("start").alias("gs"), F.col("end").alias("ge"), "gene_id")
+    got = intervals.overlap_join(rec, genes, ("start", "end"), ("gs", "ge"), bin_size=bin_size, broadcast_right=broadcast)
+    expected = duck(odd, sql_text("overlap_join"))
+    assert got.count() == len(expected)
