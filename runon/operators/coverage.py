@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.operators.intervals import at_most_rows, overlap_join
+from runon.session import reuse
 
 TILE = 1_000_000
 
@@ -69,7 +70,7 @@ def exclude_overlapping(records: DataFrame, mask: DataFrame) -> DataFrame:
         .select("chrom", "start", "end")
         .distinct()
     )
-    hits = hits.persist()
+    hits = reuse(hits)
     if at_most_rows(hits, 5_000_000):
         hits = F.broadcast(hits)
     return records.join(hits, ["chrom", "start", "end"], "left_anti")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runon.functions.columns import natural_key
+from runon.session import reuse
 
 DEFAULT_BIN = 16384
 # Largest number of binned rows of the region side that is broadcast to every
@@ -68,7 +69,7 @@ def overlap_join(
     if broadcast_right is None:
         # The region side is cached so that the size check and the join read
         # it once; it is broadcast only when its row count is proven small.
-        rb = rb.persist()
+        rb = reuse(rb)
         broadcast_right = at_most_rows(rb, BROADCAST_MAX_ROWS)
     if broadcast_right:
         joined = lb.join(F.broadcast(rb), [chrom, "_bin"], "inner")
@@ -158,7 +159,7 @@ def rank_in_order(df: DataFrame, order: Sequence[Column], name: str = "rank") ->
             seen += len(pdf)
             yield pdf
 
-    numbered = ordered.mapInPandas(number, schema).persist()
+    numbered = reuse(ordered.mapInPandas(number, schema))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

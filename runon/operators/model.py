@@ -261,7 +261,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     With ``spark.checkpoint.dir`` set (a shared folder on a cluster) the table
     is checkpointed there and survives lost executors; otherwise it is
-    cached and recomputed from its inputs if a cached block is lost.
+    cached, because the iterative fits read it many times.
     """
     from runon.session import checkpoint_dir
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.operators.intervals import at_most_rows
+from runon.session import reuse
 
 # Adapters probed per sample, in tie-break order: Illumina universal, Nextera, small RNA.
 ADAPTERS = (
@@ -293,7 +294,7 @@ def deplete_rrna(reads: DataFrame, rrna: DataFrame, k: int = 25, pair_rule: str
     fwd = contig_kmers(rrna, k).select("kmer")
     rc = fwd.select(reverse_complement(F.col("kmer")).alias("kmer"))
     words = fwd.unionByName(rc).distinct()
-    words = words.persist()
+    words = reuse(words)
     small = at_most_rows(words, 20_000_000)
     hits = read_kmers(reads, k).join(F.broadcast(words) if small else words, "kmer", "left_semi")
     hit_keys = hits.select("run", "mate", "record_no").distinct().withColumn("_hit", F.lit(True))

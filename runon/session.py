@@ -63,3 +63,16 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="runon-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def reuse(df):
+    """Keep a table that later steps read more than once.
+
+    With a checkpoint folder the table is written there and its lineage cut
+    (it survives lost executors and keeps plans small); without one it is
+    returned as is and recomputed where reused, so no cache piles up in a
+    long-lived session.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
