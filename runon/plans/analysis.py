@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runon.operators import counting, model, normalise, samples
-from runon.operators.counting import FIRSTSTRAND
+from runon.operators import model, normalise, samples
 from runon.plans.counts import Normalisation, Selection
 from runon.plans.study import Study
 

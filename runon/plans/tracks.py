@@ -6,7 +6,6 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runon.functions.columns import FIRST_MATE, bit_set
 from runon.operators import coverage, records

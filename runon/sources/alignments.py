@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runon.functions.columns import (
     DUPLICATE,
@@ -12,7 +11,6 @@ from runon.functions.columns import (
     SECONDARY,
     SUPPLEMENTARY,
     UNMAPPED,
-    bit_set,
     bit_unset,
     cigar_ref_length,
     read_strand,
@@ -111,5 +109,3 @@ def write_sorted_alignments(parsed: DataFrame, path: str, partitions: int | None
     )
     unmapped.write.mode("overwrite").parquet(path + "/unmapped")
 
-
-INT = T.IntegerType()
