@@ -9,6 +9,7 @@ from runon.operators import model
 
 
 def _counts(spark, genes=300, reps=3, seed=3):
+    """Made-up negative-binomial counts: 30 genes planted up, 20 down, the rest unchanged."""
     rng = np.random.default_rng(seed)
     samples = [f"S{i}_ctrl_{r}" for i, r in enumerate(range(reps))] + [f"S{i + reps}_case_{r}" for i, r in enumerate(range(reps))]
     factors = {s: f for s, f in zip(samples, rng.uniform(0.6, 1.6, len(samples)))}

@@ -21,6 +21,7 @@ def _keep_quality(qual, q=30):
 
 
 def _random_reads(n, seed=5):
+    """Made-up reads with random bases and qualities."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
@@ -69,6 +70,7 @@ def test_contig_kmers_match_direct_scan(spark):
 
 def test_deplete_rrna_matches_direct_scan(spark):
     rng = random.Random(4)
+    # Made-up ribosomal contig and reads for this test.
     rrna = "".join(rng.choice("ACGT") for _ in range(600))
     rc = rrna[::-1].translate(str.maketrans("ACGT", "TGCA"))
     rows = []
