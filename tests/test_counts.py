@@ -6,7 +6,7 @@ from compare import assert_same, duck, sql_text
 from runon.plans import counts as jobs
 
 
-@pytest.mark.parametrize("name", ["promoter_counts", "body_counts", "long_end_counts", "desert_counts", "overlap_join", "aggregate_families"])
+@pytest.mark.parametrize("name", ["promoter_counts", "body_counts", "long_end_counts", "desert_counts", "overlap_join", "aggregate_families", "count_region_sets"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_count_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
