@@ -33,8 +33,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if hasattr(v, "tolist") and not isinstance(v, (int, float, str)):
+        v = v.tolist()
+        if not isinstance(v, list):
+            return _norm(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
