@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; on a cluster they are merged into the
 # cluster's own configuration.
@@ -51,20 +55,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, stage outputs and stream state.
 
-    It is the shared folder of ``spark.checkpoint.dir``. Only when none is
-    configured (a local session) is a fresh folder made and registered as
-    the context's checkpoint folder.
+    It is the shared folder of ``spark.checkpoint.dir``. A local session
+    without one gets a fresh folder; on a cluster a machine-local folder would
+    lose data, so a missing setting is an error there.
     """
     folder = checkpoint_dir(spark)
     if folder:
         return folder
-    import tempfile
-
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="runon-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def stored(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    Later steps that use the table more than once read files instead of
+    computing it again, and lost executors cost nothing but a re-read. The
+    folder is removed when the session's JVM exits.
+    """
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def reuse(df):
     """Keep a table that later steps read more than once.
 
