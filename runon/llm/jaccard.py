@@ -50,12 +50,13 @@ def _prefix_length(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1
 
 
-def _prefix(shingles: np.ndarray, popularity: np.ndarray, order: int) -> np.ndarray:
-    """The first elements of a set under global order ``order``."""
+def _first(shingles: np.ndarray, popularity: np.ndarray, order: int, k: int) -> np.ndarray:
+    """The first ``k`` elements of a set under global order ``order``."""
+    if k >= len(shingles):
+        return shingles
     cell = popularity[shingles & np.uint64(CELLS - 1)].astype(np.uint64)
     rank = (cell << np.uint64(58)) | (mixed(shingles + np.uint64(order)) >> np.uint64(6))
-    k = _prefix_length(len(shingles))
-    return shingles[np.argpartition(rank, k - 1)[:k]] if k < len(shingles) else shingles
+    return shingles[np.argpartition(rank, k - 1)[:k]]
 
 
 def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,7 +66,7 @@ def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc, text in zip(batch["doc"], batch["text"]):
             s = shingle_set(text)
-            np.add.at(cells, (s & np.uint64(CELLS - 1)).astype(np.int64), 1)
+            np.add.at(cells, (s & np.uint64(CELLS - 1)).view(np.int64), 1)
             rows.append((doc, len(s), _identity(s) if len(s) else None, None, None))
         yield pd.DataFrame(rows, columns=["doc", "n", "same", "chunk", "counts"]).astype({"doc": "Int64"})
     if cells.any():
@@ -95,19 +96,23 @@ def _popularity(profile: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(total, 1) / usual)), 0, 63).astype(np.uint8)
 
 
-def _rare_prefixes(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Prefix elements under the first order. One null stands for those so common that they are surely shared."""
+def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Elements to look up in other documents, and how many may be found there before a link is possible.
+
+    A document with a link has fewer elements of its own than its prefix is long.
+    So it has none if that many of the elements tried are in no other document.
+    Very common elements need no look-up; ``tokens`` is null if too few others are left.
+    """
     for batch in batches:
-        docs, tokens = [], []
+        rows = []
         for doc, text in zip(batch["doc"], batch["text"]):
             s = shingle_set(text)
-            if not len(s):
-                continue
-            p = _prefix(s, popularity, ORDERS[0])
-            rare = p[popularity[p & np.uint64(CELLS - 1)] == 0]
-            docs.append(doc)
-            tokens.append(None if len(rare) < len(p) else rare.view(np.int64))
-        yield pd.DataFrame({"doc": pd.array(docs, dtype="Int64"), "tokens": tokens})
+            if len(s):
+                own = _prefix_length(len(s))
+                tried = _first(s, popularity, ORDERS[0], own + own // 2)
+                tried = tried[popularity[tried & np.uint64(CELLS - 1)] == 0]
+                rows.append((doc, len(tried) - own, tried.view(np.int64) if len(tried) >= own else None))
+        yield pd.DataFrame(rows, columns=["doc", "spare", "tokens"]).astype({"doc": "Int64"})
 
 
 def _sets(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -116,7 +121,7 @@ def _sets(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[p
         for text in batch["text"]:
             s = shingle_set(text)
             if len(s):
-                orders = [_prefix(s, popularity, k).view(np.int64) for k in ORDERS]
+                orders = [_first(s, popularity, k, _prefix_length(len(s))).view(np.int64) for k in ORDERS]
                 rows.append((_identity(s), len(s), s.view(np.int64), *orders))
         yield pd.DataFrame(rows, columns=["same", "n", "tokens", *(f"order{k}" for k in ORDERS)])
 
@@ -137,19 +142,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = profile.where("chunk IS NULL").select("doc", "n", "same")
     classes = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("doc").alias("first"))
 
-    # Documents that share a prefix element with another one. Elements below the
-    # popularity limit have few holders, so that each window is small.
-    found = texts.mapInPandas(partial(_rare_prefixes, popularity=popularity), "doc long, tokens array<long>")
-    tokens = found.select("doc", F.explode_outer("tokens").alias("token"))
-    same_token = Window.partitionBy(F.coalesce("token", F.xxhash64("doc")))
-    shared = tokens.withColumn("holders", F.count("*").over(same_token)).where("holders > 1 OR token IS NULL")
-    wanted = stored(
-        classes.select(F.col("first").alias("doc")).distinct().join(shared.select("doc").distinct(), "doc", "left_semi"), "candidates"
+    # Documents that may have a link. Elements below the popularity limit have few
+    # holders, so that each window is small.
+    tried = texts.mapInPandas(partial(_tried, popularity=popularity), "doc long, spare int, tokens array<long>")
+    tokens = tried.withColumn("nth", F.monotonically_increasing_id()).select(
+        "nth", "doc", "spare", F.explode_outer("tokens").alias("token")
     )
+    same_token = Window.partitionBy(F.coalesce("token", F.xxhash64("nth")))
+    shared = tokens.withColumn("holders", F.count("*").over(same_token)).where("holders > 1 OR token IS NULL")
+    possible = shared.groupBy("nth").agg(F.first("doc").alias("doc"), (F.count("*") > F.first("spare")).alias("possible"))
+    lowest = classes.select(F.col("first").alias("doc")).distinct()
+    found = possible.where("possible").select(F.col("doc").alias("other")).distinct()
+    wanted = stored(lowest.join(found, F.col("doc").eqNullSafe(F.col("other")), "left_semi"), "candidates")
 
     columns = "".join(f", order{k} array<long>" for k in ORDERS)
     sets = stored(
-        texts.join(wanted, "doc", "left_semi")
+        texts.join(wanted.withColumnRenamed("doc", "other"), F.col("doc").eqNullSafe(F.col("other")), "left_semi")
         .mapInPandas(partial(_sets, popularity=popularity), f"same binary, n long, tokens array<long>{columns}")
         .dropDuplicates(["same"]),
         "shingle-sets",

@@ -46,8 +46,8 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, repeats
     What a capped source leaves goes to the others by weight. If the caps hold
     less than ``total``, every source is at its cap.
     """
-    caps = repeats * np.asarray(sizes, dtype=float)
-    free = np.asarray(weights, dtype=float) > 0
+    caps, weights = repeats * np.asarray(sizes, dtype=float), np.asarray(weights, dtype=float)
+    free = weights > 0
     targets = np.zeros(len(caps))
     while free.any():
         share = (total - targets[~free].sum()) * weights * free / weights[free].sum()

@@ -30,8 +30,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[a-z]+")
-CONTAINERS = frozenset("html body main article section div nav header footer aside form table tbody tr td th ul ol dl".split())
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption address hr caption".split())
+CONTAINERS = frozenset("main article section div nav header footer aside form table tbody tr td th ul ol dl".split())
+BLOCKS = CONTAINERS | frozenset("html body p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption address hr caption".split())
 #: Elements that never hold the article.
 BOILERPLATE_TAGS = frozenset("head nav footer aside form dialog menu".split())
 #: Words in a class, id or role that mark such an element.
@@ -84,7 +84,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 inside = bool(stack) and stack[-1][2]
                 names = {w for m in _NAMES.finditer(attributes) for w in _LETTERS.findall((m[1] or m[2] or m[3] or "").lower())}
                 page_header = tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-                marked = tag not in ("html", "body", "main", "article") and names & BOILERPLATE_NAMES
+                marked = tag not in ("main", "article") and names & BOILERPLATE_NAMES
                 stack.append((tag, _path_part(tag, attributes), bool(inside or tag in BOILERPLATE_TAGS or page_header or marked)))
             elif any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
@@ -105,11 +105,14 @@ def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple
 
 
 def container_text(html: str | None, path: str | None) -> str:
-    """Text of the blocks under ``path``, or under the page's own best container if it lacks that path."""
+    """Text of the blocks under ``path``, or under the page's own best container if it lacks that path.
+
+    The empty path is the whole page; null stands for no path.
+    """
     found = list(blocks(html))
-    wanted = tuple(path.split(" ")) if path else ()
+    wanted = tuple((path or "").split())
     own = [text for p, text, _ in found if p[: len(wanted)] == wanted]
-    if not own or not wanted:
+    if not own or path is None:
         best = best_container(found)
         own = [text for p, text, _ in found if best and p[: len(best[0])] == best[0]]
     return "\n\n".join(own)

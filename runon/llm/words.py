@@ -39,8 +39,9 @@ def _power(n: int) -> np.ndarray:
 
 def spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of each word."""
-    gap = _IS_SPACE[np.frombuffer(text, dtype=np.uint8)]
-    edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
+    gap = np.ones(len(text) + 2, dtype=bool)
+    _IS_SPACE.take(np.frombuffer(text, dtype=np.uint8), out=gap[1:-1])
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
     return edges[::2], edges[1::2]
 
 
@@ -51,9 +52,12 @@ def word_hashes(text: bytes, starts: np.ndarray | None = None) -> np.ndarray:
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     steps = np.diff(starts, append=len(text))
-    place = np.arange(starts[0], len(text)) - np.repeat(starts, steps)
+    place = np.ones(len(text) - starts[0], dtype=np.int64)  # place of each byte in its word
+    place[0] = 0
+    place[starts[1:] - starts[0]] -= steps[:-1]
+    np.cumsum(place, out=place)
     data = np.frombuffer(text, dtype=np.uint8)[starts[0] :]
-    return mixed(np.add.reduceat(_VALUE[data] * _power(int(steps.max()))[place], starts - starts[0]))
+    return mixed(np.add.reduceat(_VALUE.take(data) * _power(int(steps.max())).take(place), starts - starts[0]))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
