@@ -32,7 +32,7 @@ PERCENT = 75  # least similarity
 CELLS, CHUNK = 1 << 20, 1 << 14
 #: One number per global order.
 ORDERS = (1, 2, 3)
-#: Rounds that compare each document with one hub per shared shingle before all remaining pairs are compared.
+#: Rounds that compare each document with one other before all remaining pairs are compared.
 HUB_ROUNDS = 2
 
 
@@ -115,15 +115,10 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
         yield pd.DataFrame(rows, columns=["doc", "spare", "tokens"]).astype({"doc": "Int64"})
 
 
-def _sets(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            s = shingle_set(text)
-            if len(s):
-                orders = [_first(s, popularity, k, _prefix_length(len(s))).view(np.int64) for k in ORDERS]
-                rows.append((_identity(s), len(s), s.view(np.int64), *orders))
-        yield pd.DataFrame(rows, columns=["same", "n", "tokens", *(f"order{k}" for k in ORDERS)])
+        found = [s for s in map(shingle_set, batch["text"]) if len(s)]
+        yield pd.DataFrame({"same": [_identity(s) for s in found], "tokens": [s.view(np.int64) for s in found]})
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,30 +140,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Documents that may have a link. Elements below the popularity limit have few
     # holders, so that each window is small.
     tried = texts.mapInPandas(partial(_tried, popularity=popularity), "doc long, spare int, tokens array<long>")
-    tokens = tried.withColumn("nth", F.monotonically_increasing_id()).select(
-        "nth", "doc", "spare", F.explode_outer("tokens").alias("token")
-    )
-    same_token = Window.partitionBy(F.coalesce("token", F.xxhash64("nth")))
+    tokens = tried.select("doc", "spare", F.explode_outer("tokens").alias("token"))
+    same_token = Window.partitionBy(F.coalesce("token", F.xxhash64("doc")))
     shared = tokens.withColumn("holders", F.count("*").over(same_token)).where("holders > 1 OR token IS NULL")
-    possible = shared.groupBy("nth").agg(F.first("doc").alias("doc"), (F.count("*") > F.first("spare")).alias("possible"))
+    possible = shared.groupBy("doc").agg((F.count("*") > F.min("spare")).alias("possible"))
     lowest = classes.select(F.col("first").alias("doc")).distinct()
     found = possible.where("possible").select(F.col("doc").alias("other")).distinct()
     wanted = stored(lowest.join(found, F.col("doc").eqNullSafe(F.col("other")), "left_semi"), "candidates")
 
-    columns = "".join(f", order{k} array<long>" for k in ORDERS)
     sets = stored(
         texts.join(wanted.withColumnRenamed("doc", "other"), F.col("doc").eqNullSafe(F.col("other")), "left_semi")
-        .mapInPandas(partial(_sets, popularity=popularity), f"same binary, n long, tokens array<long>{columns}")
-        .dropDuplicates(["same"]),
+        .mapInPandas(_sets, "same binary, tokens array<long>")
+        .dropDuplicates(["same"])
+        .withColumn("node", F.monotonically_increasing_id()),
         "shingle-sets",
     )
-    groups = _linked(sets)
-
-    lowest = groups.join(classes.withColumnRenamed("same", "node"), "node").groupBy("component").agg(
-        F.min("first").alias("lowest")
-    )
-    component = groups.join(lowest, "component").select(F.col("node").alias("same"), "lowest")
-    labels = classes.join(component, "same", "left").select("same", F.least("first", "lowest").alias("component_id"))
+    groups = _linked(sets).join(sets.select("node", "same"), "node").join(classes, "same")
+    lowest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    component = groups.join(lowest, "component").select("same", "component_id")
+    labels = classes.join(component, "same", "left").select("same", F.coalesce("component_id", "first").alias("component_id"))
     return rows.join(labels, "same", "left").select(
         F.col("doc").alias("doc_id"),
         F.col("n").alias("n_shingles"),
@@ -176,60 +166,76 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """``(node, n, order1, order2, ...)``: what each set must share with a partner, under each order.
+
+    Here the orders go by the exact number of holders. Elements without a second
+    holder come first and are left out, and with them all sets whose prefix has no others.
+    """
+    n = sets.select("node", F.size("tokens").alias("n"))
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    held = tokens.withColumn("holders", F.count("*").over(Window.partitionBy("token"))).where("holders > 1")
+    shared = held.groupBy("node").agg(F.collect_list(F.struct("holders", "token")).alias("shared")).join(n, "node")
+    least = F.ceil(F.col("n") * PERCENT / 100)
+    length = F.size("shared") - least + 1  # the prefix without the elements that no other set has
+    orders = (
+        F.transform(
+            F.slice(F.array_sort(F.transform("shared", lambda s: F.struct(s.holders, F.xxhash64(s.token, F.lit(k)), s.token.alias("token")))), 1, length.cast("int")),
+            lambda s: s.token,
+        ).alias(f"order{k}")
+        for k in ORDERS
+    )
+    return shared.where(length > 0).select("node", "n", *orders)
+
+
 def _linked(sets: DataFrame) -> DataFrame:
-    """Components of the sets that have links.
+    """``(node, component)`` of the sets that have links.
 
     Many near copies of one document would make a number of pairs that is
     quadratic in their number. Members of one component need no further
-    comparison, so the first rounds compare the holders of each element with one
-    hub, and the last compares all pairs whose components still differ.
+    comparison, so the first rounds compare each set with one hub among those that
+    share an element with it, and the last compares all pairs whose components still differ.
     """
-    postings = stored(sets.select("same", "n", F.explode(f"order{ORDERS[0]}").alias("token")), "postings")
-    holders = postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token")
-    postings = stored(postings.join(holders, "token", "left_semi"), "postings")
+    prefixes = stored(_prefixes(sets), "prefixes")
+    postings = prefixes.select("node", "n", F.explode(f"order{ORDERS[0]}").alias("token"))
     groups = links = None
     for turn in range(HUB_ROUNDS + 1):
-        held = postings.withColumn("component", F.col("same"))
+        held = postings.withColumn("component", F.col("node"))
         if groups is not None:
-            own = groups.select(F.col("node").alias("same"), F.col("component").alias("known"))
-            held = postings.join(own, "same", "left").withColumn("component", F.coalesce("known", "same")).drop("known")
-        a = held.select("token", *(F.col(c).alias(f"{c}_a") for c in ("same", "n", "component")))
-        b = held.select("token", *(F.col(c).alias(f"{c}_b") for c in ("same", "n", "component")))
+            held = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        sides = {
+            side: held.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component"))) for side in "ab"
+        }
+        near = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
         if turn < HUB_ROUNDS:
-            key = "same" if turn == 0 else F.xxhash64("same", "token")
-            hub = F.min_by(F.struct("same", "n", "component"), key)
-            a = held.groupBy("token").agg(hub.alias("hub")).select(
-                "token", *(F.col(f"hub.{c}").alias(f"{c}_a") for c in ("same", "n", "component"))
-            )
-            apart = F.col("component_a") != F.col("component_b")
+            rank = F.xxhash64("node", F.lit(turn))
+            hubs = held.groupBy("token").agg(F.min_by(F.struct("node", "n", "component"), rank).alias("hub"))
+            hubs = hubs.select("token", *(F.col(f"hub.{c}").alias(f"{c}_a") for c in ("node", "n", "component")))
+            met = hubs.join(sides["b"], "token").where(near & (F.col("component_a") != F.col("component_b")))
+            rank = F.xxhash64("node_a", F.lit(turn))
+            pairs = met.groupBy(F.col("node_b").alias("b")).agg(F.min_by("node_a", rank).alias("a"))
         else:
-            apart = F.col("component_a") < F.col("component_b")
-        near = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
-        pairs = (
-            a.join(b, "token")
-            .where(apart & near)
-            .select(F.least("same_a", "same_b").alias("a"), F.greatest("same_a", "same_b").alias("b"))
-            .distinct()
-        )
-        new = stored(_verified(pairs, sets), "links")
-        links = new if links is None else links.union(new)
-        groups = stored(connected_components(links), "components")
+            met = sides["a"].join(sides["b"], "token").where(near & (F.col("component_a") < F.col("component_b")))
+            pairs = met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        new = stored(_verified(pairs.select("a", "b"), prefixes, sets), "links")
+        if groups is None or not new.isEmpty():
+            links = new if links is None else links.union(new)
+            groups = stored(connected_components(links), "components")
     return groups
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that share a prefix element under every order and are similar enough."""
     rest = [f"order{k}" for k in ORDERS[1:]]
-    a = sets.select(F.col("same").alias("a"), *(F.col(c).alias(f"{c}_a") for c in rest))
-    b = sets.select(F.col("same").alias("b"), *(F.col(c).alias(f"{c}_b") for c in rest))
-    pairs = pairs.join(a, "a").join(b, "b")
+    for side in "ab":
+        pairs = pairs.join(prefixes.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in rest)), side)
     for c in rest:
         pairs = pairs.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-    a = sets.select(F.col("same").alias("a"), F.col("tokens").alias("tokens_a"))
-    b = sets.select(F.col("same").alias("b"), F.col("tokens").alias("tokens_b"))
+    pairs = pairs.select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    sizes = F.size("tokens_a") + F.size("tokens_b")
-    compared = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", common.alias("common"), sizes.alias("sizes"))
+    compared = pairs.select("a", "b", common.alias("common"), (F.size("tokens_a") + F.size("tokens_b")).alias("sizes"))
     return compared.where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
