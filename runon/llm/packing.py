@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,10 +28,6 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces numbered by one task at most, on average.
 SHARD_ROWS = 200_000
-#: Parts of text whose tokens a task remembers.
-REMEMBERED = 200_000
-#: A blank after another character starts a new token whatever follows.
-_PART = re.compile(r"(?<=\S)(?= )")
 
 
 @lru_cache(maxsize=2)
@@ -44,22 +39,9 @@ def _encoding(path: str):
     return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-class Tokens(dict):
-    """Little-endian 32-bit token ids of parts of text; frequent parts are encoded once."""
-
-    def __init__(self, path: str):
-        self.encode = _encoding(path).encode_ordinary
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        out = np.array(self.encode(part), dtype="<u4").tobytes()
-        if len(part) < 40:
-            self[part] = out
-        return out
-
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PART.split(text)))
+def token_ids(text: str | None, path: str) -> bytes:
+    """Little-endian 32-bit token ids of a text; control strings in it are ordinary text."""
+    return np.array(_encoding(path).encode_ordinary(text or ""), dtype="<u4").tobytes()
 
 
 def token_pieces(
@@ -80,11 +62,10 @@ def token_pieces(
     end = np.array([END], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = Tokens(path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                ids = tokens.of(text or "") + end
+                ids = token_ids(text, path) + end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -51,7 +52,7 @@ def no_docs(spark):
 
 
 def plain_measures(text):
-    words = [w for w in __import__("re").findall(r"[^\x20\x09-\x0D]+", text or "")]
+    words = [w for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
     runs = Counter(zip(words, words[1:], words[2:]))
     covered = {i + k for i in range(len(words) - 2) if runs[tuple(words[i : i + 3])] > 1 for k in range(3)}
     lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\r\v\f")]
@@ -246,12 +247,12 @@ def test_token_ids_equal_the_tokenizer_library():
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     whole.encode_special_tokens = True
-    tokens = packing.Tokens(os.path.join(folder, packing.VOCABULARY))
+    path = os.path.join(folder, packing.VOCABULARY)
     r = random.Random(2)
     odd = ["", " ", "  a", "a  b   c ", "\n \n\t x\n", "it's we'll <|endoftext|>", "é ü  ß 12 3.4", "日本 語\r\n"]
     odd += ["".join(r.choices(" \n\t ab1.'é", k=60)) for _ in range(200)]
     for text in odd:
-        assert np.frombuffer(tokens.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, json.dumps(text)
+        assert np.frombuffer(packing.token_ids(text, path), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, json.dumps(text)
 
 
 def test_packed_documents_round_trip(odd_docs, no_docs):
@@ -263,7 +264,7 @@ def test_packed_documents_round_trip(odd_docs, no_docs):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= packing.CAPACITY
     long = rows[rows["doc_id"] == 7].sort_values("piece")
     assert set(long["length"][1:]) == {packing.CAPACITY}
-    assert b"".join(long["ids"]) == packing.Tokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)).of(ODD[8][1]) + bytes(4)
+    assert b"".join(long["ids"]) == packing.token_ids(ODD[8][1], os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)) + bytes(4)
     sequences = packing.packed_sequences(packed).toPandas()
     assert (sequences["ids"].map(len) == 4 * sequences["n_tokens"]).all()
     assert packing.pack(packing.token_pieces(no_docs)).count() == 0
