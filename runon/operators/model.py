@@ -209,6 +209,30 @@ def map_batch(pdf: pd.DataFrame, prior_var: float, log_sd: float) -> pd.DataFram
     )
 
 
+def _trimmed_mean(values: np.ndarray, share: float) -> np.ndarray:
+    """Row means without the ``share`` smallest and largest values."""
+    cut = int(values.shape[1] * share)
+    return np.sort(values, axis=1)[:, cut : values.shape[1] - cut].mean(axis=1)
+
+
+def trimmed_dispersion(normalised: np.ndarray, conditions: np.ndarray, least: float = 0.04) -> np.ndarray:
+    """Moment dispersion per gene from trimmed variances within conditions.
+
+    The variance is the largest over conditions with three or more samples; the
+    factors undo what trimming takes from the variance of normal data.
+    """
+    variance = np.zeros(len(normalised))
+    for condition in np.unique(conditions):
+        own = normalised[:, conditions == condition]
+        n = own.shape[1]
+        if n >= 3:
+            share, factor = (1 / 3, 2.04) if n == 3 else (1 / 4, 1.86) if n < 24 else (1 / 8, 1.51)
+            squares = (own - _trimmed_mean(own, share)[:, None]) ** 2
+            variance = np.maximum(variance, factor * _trimmed_mean(squares, share))
+    mean = normalised.mean(axis=1)
+    return np.maximum((variance - mean) / np.maximum(mean, 1e-12) ** 2, least)
+
+
 def wald_batch(pdf: pd.DataFrame, coef: int, min_replicates: int, cooks_cutoff: float) -> pd.DataFrame:
     """NB GLM fit at the final dispersion, Wald test of one coefficient, Cook's distances."""
     y, sf, x = _stack(pdf)
@@ -225,9 +249,8 @@ def wald_batch(pdf: pd.DataFrame, coef: int, min_replicates: int, cooks_cutoff:
         cov = np.linalg.inv(xtwx)
         lfc[fit] = beta[:, coef] / math.log(2)
         se[fit] = np.sqrt(np.maximum(cov[:, coef, coef], 0)) / math.log(2)
-        # Cook's distance with a moment dispersion that outliers cannot inflate much.
-        robust, _, _ = moments_dispersion(yf, sf)
-        robust = np.maximum(robust, 0.04)
+        # Cook's distance with a dispersion that an outlier cannot inflate.
+        robust = trimmed_dispersion(yf / sf, np.asarray(pdf["conditions"].iloc[0]))
         h = np.einsum("gm,mp,gpq,mq->gm", w, x, cov, x)
         pearson2 = (yf - mu) ** 2 / (mu + robust[:, None] * mu**2)
         cooks = pearson2 / p * h / np.maximum((1 - h) ** 2, 1e-12)
@@ -433,7 +456,7 @@ def adjust_pvalues(results: DataFrame, alpha: float = 0.05, n_thresholds: int =
         # Each gene joins the thresholds it passes: at most n_thresholds copies.
         cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
         per = tested.withColumn(
-            "k", F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(cuts) - 1)), lambda k: cut_arr[k] < F.col("base_mean")))
+            "k", F.explode(F.filter(F.sequence(F.lit(0), F.lit(len(cuts) - 1)), lambda k: cut_arr[k] <= F.col("base_mean")))
         )
         per = _bh(per, ["k"])
         found = dict(per.groupBy("k").agg(F.count_if(F.col("padj") < alpha).alias("r")).collect())
@@ -446,7 +469,7 @@ def adjust_pvalues(results: DataFrame, alpha: float = 0.05, n_thresholds: int =
             idx = int(np.argmax(counts > smooth.max() - rms))
         chosen_cut = rej[idx]["cut"] if rej else None
         info = {"threshold": chosen_cut, "theta": rej[idx]["theta"] if rej else None}
-    passing = tested if chosen_cut is None else tested.filter(F.col("base_mean") > F.lit(chosen_cut))
+    passing = tested if chosen_cut is None else tested.filter(F.col("base_mean") >= F.lit(chosen_cut))
     adjusted = _bh(passing.withColumn("k", F.lit(0)), ["k"]).select("gene_id", "padj")
     return res.join(adjusted, "gene_id", "left"), info
 

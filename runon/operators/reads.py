@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.operators.intervals import at_most_rows
-from runon.session import reuse
+from runon.session import reuse, stored
 
 # Adapters probed per sample, in tie-break order: Illumina universal, Nextera, small RNA.
 ADAPTERS = (
@@ -137,7 +137,7 @@ def trim_adapter(reads: DataFrame, adapters: DataFrame, error_rate: float = 0.1,
     cut = adapter_cut(error_rate=error_rate, min_overlap=min_overlap)
     for _, a in reversed(ADAPTERS):
         pos = F.regexp_instr(useq, F.lit(adapter_pattern(a, error_rate, min_overlap)), F.lit(0))
-        cut = F.when(F.col("adapter") == a, F.when(pos > 0, pos - 1).otherwise(F.length("seq"))).otherwise(cut)
+        cut = F.when(F.col("adapter") == a, F.coalesce(F.nullif(pos, F.lit(0)) - 1, F.length("seq"))).otherwise(cut)
     joined = joined.withColumn("_cut", cut)
     return joined.select(
         *[c for c in reads.columns if c not in ("seq", "qual")],
@@ -147,24 +147,14 @@ def trim_adapter(reads: DataFrame, adapters: DataFrame, error_rate: float = 0.1,
 
 
 def filter_read_length(reads: DataFrame, min_length: int = 20) -> DataFrame:
-    """Drop short reads; paired mates are kept only when both mates exist and are long enough."""
+    """Drop short reads; a paired read also needs its other mate, with all records of it long enough."""
     long_enough = F.length("seq") >= min_length
-    w = Window.partitionBy("run", "read_id")
-    m1 = F.col("mate") == 1
-    m2 = F.col("mate") == 2
-    annotated = (
-        reads.withColumn("_n1", F.count(F.when(m1, 1)).over(w))
-        .withColumn("_n2", F.count(F.when(m2, 1)).over(w))
-        .withColumn("_min1", F.min(F.when(m1, F.length("seq"))).over(w))
-        .withColumn("_min2", F.min(F.when(m2, F.length("seq"))).over(w))
-    )
-    paired_ok = (
-        (F.col("_n1") > 0) & (F.col("_n2") > 0) & (F.col("_min1") >= min_length) & (F.col("_min2") >= min_length)
-    )
-    keep = F.when(F.col("mate") == 0, long_enough).otherwise(long_enough & paired_ok)
+    pair = Window.partitionBy("run", "read_id")
+    shortest = {m: F.min(F.when(F.col("mate") == m, F.length("seq"))).over(pair) for m in (1, 2)}
+    other = F.when(F.col("mate") == 1, shortest[2]).otherwise(shortest[1])
+    paired = reads.filter(F.col("mate") != 0).withColumn("_other", other)
     single = reads.filter((F.col("mate") == 0) & long_enough)
-    paired = annotated.filter((F.col("mate") != 0) & keep).select(*reads.columns)
-    return single.unionByName(paired)
+    return single.unionByName(paired.filter(long_enough & (F.col("_other") >= min_length)).drop("_other"))
 
 
 def trim_reads(reads: DataFrame, q: int = 30, min_length: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -175,7 +165,7 @@ def trim_reads(reads: DataFrame, q: int = 30, min_length: int = 20) -> tuple[Dat
     """
     adapters = detect_adapter(reads.filter(F.col("mate").isin(0, 1)))
     qtrim = trim_quality(reads.select(*READ_COLUMNS), q)
-    atrim = trim_adapter(qtrim, adapters)
+    atrim = stored(trim_adapter(qtrim, adapters), "trimmed-reads")  # read by the filter and by later steps
     return filter_read_length(atrim, min_length), adapters
 
 

@@ -98,8 +98,8 @@ class Selection:
 
     def __init__(self, study: Study, distance: int = 1000, mode: str = "isolated"):
         self.study = study
-        self.promoter_counts = study.count("promoters", FIRSTSTRAND)
-        self.body_counts = study.count("bodies", FIRSTSTRAND)
+        self.promoter_counts = study.count("promoters")
+        self.body_counts = study.count("bodies")
         self.rpm = selection.rpm(self.promoter_counts)
         self.active = selection.active_promoters(self.rpm)
         self.top = selection.top_transcript(self.active)
@@ -168,7 +168,7 @@ class Normalisation:
         self.study = study
         samples = study.samples
         deserts = study.count("deserts")
-        longs = study.count("long_gene_ends", FIRSTSTRAND)
+        longs = study.count("long_gene_ends")
         if exclude:
             keep = ~F.col("sample").isin(*exclude)
             deserts = deserts.filter(keep)

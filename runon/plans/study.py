@@ -92,8 +92,9 @@ class Study:
     def strandedness(self) -> DataFrame:
         return counting.infer_strandedness(self.alignments, self.genes)
 
+    @cached_property
     def library_type(self) -> str:
-        """Library type of the first sample in byte order.
+        """Library type of the first sample in byte order: the strand rule of the whole analysis.
 
         Only that sample's records are read: its name comes to the driver as
         one literal, so the filter reaches the Parquet scan.
@@ -107,7 +108,7 @@ class Study:
 
     @cached_property
     def shared_counts(self) -> DataFrame:
-        """All four region sets counted once (opposite strand), kept for reuse.
+        """All four region sets counted once by the study's strand rule, kept for reuse.
 
         The table has one row per region row and sample; it is checkpointed
         to the shared folder when one is configured, else cached.
@@ -116,13 +117,16 @@ class Study:
 
         sets = REGION_SETS if self.share_counts is True else tuple(self.share_counts)
         union = self.region_set_union(sets)
-        counted = counting.count_overlaps(union, self.counted, self.samples, counting.FIRSTSTRAND)
+        counted = counting.count_overlaps(union, self.counted, self.samples, self.library_type)
         return materialize(counted)
 
-    def count(self, region_set: str, library_type: str = counting.FIRSTSTRAND) -> DataFrame:
-        """Counts of one region set per region row and sample, zeros included."""
+    def count(self, region_set: str, library_type: str | None = None) -> DataFrame:
+        """Counts of one region set per region row and sample, zeros included.
+
+        Without ``library_type`` the strand rule is the one inferred from the data.
+        """
         shared = REGION_SETS if self.share_counts is True else tuple(self.share_counts or ())
-        if region_set in shared and library_type == counting.FIRSTSTRAND:
+        if region_set in shared and library_type is None:
             part = self.shared_counts.filter(F.col("region_set") == region_set).drop("region_set")
             if region_set == "long_gene_ends":
                 return part.drop("transcript_id")
@@ -136,7 +140,7 @@ class Study:
             "promoters": self.promoters,
             "bodies": self.bodies,
         }[region_set]
-        return counting.count_overlaps(source, self.counted, self.samples, library_type)
+        return counting.count_overlaps(source, self.counted, self.samples, library_type or self.library_type)
 
     def region_set_union(self, sets: tuple[str, ...] = REGION_SETS) -> DataFrame:
         """The counted region sets in one table tagged by ``region_set``."""
@@ -165,7 +169,7 @@ class Study:
 
     def count_all(self, library_type: str | None = None) -> DataFrame:
         """All four region sets counted in a single pass over the alignments."""
-        lt = library_type or self.library_type()
+        lt = library_type or self.library_type
         return counting.count_overlaps(self.region_set_union(), self.counted, self.samples, lt).select(
             "region_set", "chrom", "start", "end", "gene_id", "transcript_id", "strand", "sample", "count"
         )

@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, duck, sql_text
 from runon.plans import counts as jobs
+from runon.plans.study import Study
 
 
 @pytest.mark.parametrize("name", ["promoter_counts", "body_counts", "long_end_counts", "desert_counts", "overlap_join", "aggregate_families", "count_region_sets"])
@@ -28,3 +29,20 @@ def test_overlap_join_independent_of_strategy_and_bin(spark, odd, broadcast, bin
     got = intervals.overlap_join(rec, genes, ("start", "end"), ("gs", "ge"), bin_size=bin_size, broadcast_right=broadcast)
     expected = duck(odd, sql_text("overlap_join"))
     assert got.count() == len(expected)
+
+
+def test_second_strand_library_gives_the_same_bodies(spark, data_root, tmp_path):
+    # The same study with every read on the other strand: the inferred rule turns with it.
+    source = data_root / "sf0.001"
+    for table in ("annotation", "chrom_sizes"):
+        (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
+    reads = spark.read.parquet(str(source / "alignments.parquet"))
+    reads.selectExpr("* except (flag)", "if(rname = '*', flag, flag ^ 16) AS flag").write.parquet(str(tmp_path / "alignments.parquet"))
+    results = []
+    for folder in (source, tmp_path):
+        study = Study(spark, str(folder), share_counts=True)
+        bodies = jobs.Selection(study).filtered_counts().select("gene_id", "start", "sample", "count").collect()
+        factors = jobs.Normalisation(study).model_factors().select("sample", "size_factor", "basis").collect()
+        results.append((study.library_type, sorted(map(tuple, bodies)), sorted(map(tuple, factors))))
+    assert [r[0] for r in results] == ["fr-firststrand", "fr-secondstrand"]
+    assert results[0][1:] == results[1][1:] and results[0][1]

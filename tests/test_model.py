@@ -70,3 +70,20 @@ def test_special_functions():
     # Known values: trigamma(1/2) = pi^2/2, trigamma(1) = pi^2/6, trigamma(2) = pi^2/6 - 1.
     assert np.allclose(trigamma(np.array([0.5, 1.0, 2.0])), [math.pi**2 / 2, math.pi**2 / 6, math.pi**2 / 6 - 1], atol=1e-9)
     assert abs(f_quantile(0.99, 3, 3) - 29.4567) < 1e-3
+
+
+def test_outlier_loses_its_p_value_and_clean_genes_keep_theirs(spark):
+    counts, fac, design, _ = _counts(spark, genes=120, reps=4)
+    first = counts.agg({"sample": "min"}).first()[0]
+    # One made-up count far from its replicates.
+    planted = counts.selectExpr("gene_id", "sample", f"if(gene_id = 'G0100' and sample = '{first}', 100000L, count) AS count")
+    disp, _ = model.estimate_dispersions(model.model_table(planted, fac, design, control="ctrl"))
+    got = {r["gene_id"]: r for r in model.wald_test(disp, "condition_case").collect()}
+    assert got["G0100"]["cooks_outlier"] and got["G0100"]["pvalue"] is None
+    assert sum(r["pvalue"] is not None for r in got.values()) >= 117
+
+
+def test_no_gene_is_filtered_without_gain(spark):
+    rows = [(f"G{i}", 10.0 + i, 0.5) for i in range(40)]
+    out, _ = model.adjust_pvalues(spark.createDataFrame(rows, "gene_id string, base_mean double, pvalue double"))
+    assert out.where("padj IS NULL").count() == 0

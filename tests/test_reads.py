@@ -111,3 +111,32 @@ def test_read_qc_laws(spark):
     counts = [r["n_bases"] for r in qc]
     assert counts == sorted(counts, reverse=True)
     assert counts[0] == sum(1 for r in rows if len(r[5]) > 0)
+
+
+def test_only_the_other_mate_decides(spark):
+    # A repeated record of mate 1 is short; the long one stays, because mate 2 is long.
+    rows = [
+        ("S", "P", 1, "a", 0, "A" * 25, "I" * 25),
+        ("S", "P", 1, "a", 1, "A" * 5, "I" * 5),
+        ("S", "P", 2, "a", 0, "C" * 20, "I" * 20),
+    ]
+    out = ops.filter_read_length(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["mate"], len(r["seq"])) for r in out) == [(1, 25)]
+
+
+def test_trim_adapter_matches_a_direct_search(spark):
+    adapter, rng = "TGGAATTCTCGG", random.Random(4)
+    seqs = ["".join(rng.choices("ACGT", k=rng.randrange(2, 30))) for _ in range(150)]
+    seqs = [s + ("".join(c if rng.random() > 0.05 else "A" for c in adapter) + "ACGT")[: rng.randrange(0, 17)] for s in seqs]
+    rows = [("S", "R", 0, str(i), i, s, "I" * len(s)) for i, s in enumerate(seqs)]
+    chosen = spark.createDataFrame([("S", adapter)], "sample string, adapter string")
+
+    def cut(seq):
+        for at in range(len(seq) - 1):  # an overlap of two bases or more, a tenth of it wrong at most
+            part = seq[at : at + len(adapter)]
+            if sum(a != b for a, b in zip(part, adapter)) <= len(part) // 10:
+                return seq[:at]
+        return seq
+
+    got = {int(r["read_id"]): r["seq"] for r in ops.trim_adapter(spark.createDataFrame(rows, SCHEMA), chosen).collect()}
+    assert got == {i: cut(s) for i, s in enumerate(seqs)}
