@@ -13,8 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import exp, inf, log, log10
+from math import log, log10
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ FREQUENT = 2.0**-19
 #: Words whose probability a task remembers, and words it counts before it hands them on.
 REMEMBERED = 400_000
 END = 0  # the end token's place among word hashes
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -39,49 +39,83 @@ def read_pieces(path: str) -> list[bytes]:
     return [p for p in pieces if len(p) == 1 or (not set(b" \t\n\x0b\x0c\r") & set(p[1:]))]
 
 
-@dataclass(frozen=True)
+def _hashes(data: np.ndarray, start: int) -> Iterator[np.ndarray]:
+    """For rows of bytes: hashes of what runs from ``start`` to each later place."""
+    h = np.zeros(len(data), dtype=np.uint64)
+    for end in range(start, data.shape[1]):
+        h = h * _BASE + data[:, end] + np.uint64(1)
+        yield h
+
+
 class Lattice:
-    """Natural log probability of each piece, and of the end of a text."""
-
-    scores: dict[bytes, float]
-    end: float
-
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.scores), default=1)
-
-    def forward(self, word: bytes) -> tuple[list[float], list[tuple[int, int, float]]]:
-        """Log probability of each prefix of the word, and the arcs of the lattice."""
-        scores, longest = self.scores, self.longest_piece
-        total, arcs = [0.0], []
-        for end in range(1, len(word) + 1):
-            ways = []
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    ways.append(total[start] + score)
-                    arcs.append((start, end, score))
-            best = max(ways)
-            total.append(best if len(ways) == 1 else best + log(sum([exp(w - best) for w in ways])))
-        return total, arcs
+    """Natural log probability of each piece, and of the end of a text.
 
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "longest_piece", self.longest)
+    Words of equal length are scored together: each step of the recursion is one
+    operation over all of them.
+    """
 
-    def word(self, word: bytes) -> float:
-        return self.forward(b" " + word)[0][-1]
+    def __init__(self, scores: dict[bytes, float], end: float):
+        self.scores, self.end = scores, end
+        self.pieces = list(scores)
+        keys = np.zeros(len(scores), dtype=np.uint64)
+        for n in {len(p) for p in scores}:
+            own = [k for k, p in enumerate(self.pieces) if len(p) == n]
+            *_, keys[own] = _hashes(_rows([self.pieces[k] for k in own]), 0)
+        self._order = np.argsort(keys)
+        self._keys, self._values = keys[self._order], np.array(list(scores.values()))[self._order]
+        self._longest = max(map(len, scores))
+
+    def _forward(self, data: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Log probability of each prefix of each word, and the arcs as ``(start, end, rows, piece)``."""
+        total = np.full((data.shape[1] + 1, len(data)), -np.inf)
+        total[0] = 0
+        arcs = []
+        for start in range(data.shape[1]):
+            for end, h in enumerate(_hashes(data[:, : start + self._longest], start), start + 1):
+                place = np.minimum(np.searchsorted(self._keys, h), len(self._keys) - 1)
+                rows = np.flatnonzero(self._keys[place] == h)
+                if len(rows):
+                    place = place[rows]
+                    total[end, rows] = np.logaddexp(total[end, rows], total[start, rows] + self._values[place])
+                    arcs.append((start, end, rows, place))
+        return total, arcs
 
-    def uses(self, word: bytes) -> Iterator[tuple[bytes, float]]:
-        """Expected number of times that each piece is used in the word."""
-        word = b" " + word
-        total, arcs = self.forward(word)
-        after = [-inf] * len(word) + [0.0]
-        for start, end, score in reversed(arcs):
-            way = after[end] + score
-            high, low = max(after[start], way), min(after[start], way)
-            after[start] = high if low == -inf else high + log(1 + exp(low - high))
-        for start, end, score in arcs:
-            yield word[start:end], exp(total[start] + score + after[end] - total[-1])
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word, summed over all its segmentations."""
+        out = np.empty(len(words))
+        for own, data in _by_length(words):
+            out[own] = self._forward(data)[0][-1]
+        return out
+
+    def piece_uses(self, words: list[bytes], n: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece, in the order of ``pieces``, over words that occur ``n`` times."""
+        uses = np.zeros(len(self._keys))
+        for own, data in _by_length(words):
+            total, arcs = self._forward(data)
+            after = np.full_like(total, -np.inf)
+            after[-1] = 0
+            for start, end, rows, place in reversed(arcs):
+                after[start, rows] = np.logaddexp(after[start, rows], after[end, rows] + self._values[place])
+            for start, end, rows, place in arcs:
+                share = np.exp(total[start, rows] + self._values[place] + after[end, rows] - total[-1, rows])
+                np.add.at(uses, place, share * n[own][rows])
+        out = np.empty_like(uses)
+        out[self._order] = uses
+        return out
+
+
+def _rows(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(words), dtype=np.uint8).reshape(len(words), -1).astype(np.uint64)
+
+
+def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words with a blank before each, as rows of bytes of one length, a few thousand at a time."""
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    order = np.argsort(lengths, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for k in range(0, len(group), 4096):
+            own = group[k : k + 4096]
+            yield own, _rows([b" " + words[i] for i in own])
 
 
 def initial_lattice(pieces: list[bytes], end: float) -> Lattice:
@@ -140,17 +174,16 @@ def fit_lattice(words: DataFrame, pieces: list[bytes], first_passes: int = 3) ->
     for chosen in [*[frequent] * first_passes, spelled]:
 
         def expect(batches: Iterator[pd.DataFrame], lattice: Lattice = lattice) -> Iterator[pd.DataFrame]:
-            uses: dict[bytes, float] = {}
+            uses = np.zeros(len(lattice.pieces))
             for batch in batches:
-                for word, n in zip(batch["spelling"], batch["n"].tolist()):
-                    for piece, times in lattice.uses(word):
-                        uses[piece] = uses.get(piece, 0.0) + n * times
-            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+                uses += lattice.piece_uses(batch["spelling"].tolist(), batch["n"].to_numpy())
+            used = np.flatnonzero(uses)
+            yield pd.DataFrame({"piece": used, "uses": uses[used]})
 
         weight = {p: 0.01 for p in pieces}
-        expected = chosen.mapInPandas(expect, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+        expected = chosen.mapInPandas(expect, "piece int, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
         for row in expected.collect():  # no more rows than pieces
-            weight[bytes(row["piece"])] += row["uses"]
+            weight[pieces[row["piece"]]] += row["uses"]
         norm = log(sum(weight.values()) + ends + 1)
         lattice = Lattice({p: log(n) - norm for p, n in weight.items()}, log(ends + 1) - norm)
     return lattice
@@ -177,35 +210,24 @@ def score_texts(
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, float] = {}
         gain = np.log10(counts + 1.0)
-        for batch in batches:
+        for batch in (b.iloc[k : k + 500] for b in batches for k in range(0, len(b), 500)):
+            if len(known) > REMEMBERED:
+                known.clear()
+            known[END] = lattice.end
+            found, new = [], {}
+            for text in batch["text"]:
+                data, starts, ends, words = _tokens(text)
+                words, first, times = np.unique(np.append(words, END), return_index=True, return_counts=True)
+                found.append((len(starts) + 1, words, times))
+                new |= {w: data[starts[k] : ends[k]] for w, k in zip(words.tolist(), first.tolist()) if w not in known}
+            known.update(zip(new, lattice.word_scores(list(new.values())).tolist()))
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                data, starts, ends, tokens = _tokens(text)
-                tokens, first, times = np.unique(np.append(tokens, END), return_index=True, return_counts=True)
-                value = lattice.end
-                for w, k, t in zip(tokens.tolist(), first.tolist(), times.tolist()):
-                    if w == END:
-                        continue
-                    one = known.get(w)
-                    if one is None:
-                        one = known[w] = lattice.word(data[starts[k] : ends[k]])
-                    value += t * one
-                place = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-                here = frequent[place] == tokens if len(frequent) else np.zeros(len(tokens), dtype=bool)
-                rest = ~here
-                rows.append(
-                    (
-                        doc,
-                        len(starts) + 1,
-                        int(times[here].sum()),
-                        float(times[here] @ gain[place[here]]) if here.any() else 0.0,
-                        value / log(10),
-                        tokens[rest],
-                        times[rest],
-                    )
-                )
-                if len(known) > REMEMBERED:
-                    known.clear()
+            for doc, (n, words, times) in zip(batch["id"], found):
+                value = float(times @ np.array([known[w] for w in words.tolist()]))
+                place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
+                here = frequent[place] == words if len(frequent) else np.zeros(len(words), dtype=bool)
+                gained = float(times[here] @ gain[place[here]]) if here.any() else 0.0
+                rows.append((doc, n, int(times[here].sum()), gained, value / log(10), words[~here], times[~here]))
             columns = ["id", "n_tokens", "n_known", "gain", "score", "rare", "times"]
             yield pd.DataFrame(rows, columns=columns).astype({"id": "Int64"})
 

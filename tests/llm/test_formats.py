@@ -140,10 +140,12 @@ def every_segmentation(word, scores):
 def test_forward_recursion_sums_all_segmentations():
     pieces = [bytes([c]) for c in b" abc"] + [b" a", b"ab", b"abc", b"bc", b" ab"]
     lattice = likelihood.initial_lattice(pieces, log(0.5))
-    for word in (b"a", b"abc", b"abcabc", b"ccc"):
-        assert exp(lattice.word(word)) == pytest.approx(every_segmentation(b" " + word, lattice.scores))
-        assert sum(len(p) * n for p, n in lattice.uses(word)) == pytest.approx(len(word) + 1)
-    assert np.isfinite(lattice.word(b"a" * 20_000))  # far below the smallest double
+    words = [b"a", b"abc", b"abcabc", b"ccc"]
+    for word, score in zip(words, lattice.word_scores(words)):
+        assert exp(score) == pytest.approx(every_segmentation(b" " + word, lattice.scores))
+    lengths = np.array([len(p) for p in lattice.pieces])
+    assert lengths @ lattice.piece_uses(words, np.array([1, 2, 3, 4])) == pytest.approx(2 + 2 * 4 + 3 * 7 + 4 * 4)
+    assert np.isfinite(lattice.word_scores([b"a" * 5_000])[0])  # far below the smallest double
 
 
 def test_scores_and_base_scores(spark):
