@@ -11,6 +11,7 @@ shard then takes its own permuted blocks, and its documents are shuffled there.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,6 @@ from runon.llm.words import WORD_PATTERN
 
 BLOCK_WORDS = 4096
 SHARDS = 64
-#: Documents of a source that one task orders at most, on average.
-BUCKET_ROWS = 100_000
 CYCLE = (5.0, 2.0, 1.0)
 TOTAL_SHARE, MOST_REPEATS = 1.5, 2.0
 
@@ -99,6 +98,7 @@ def mix(
     source_col: str = "source",
     shards: int = SHARDS,
     seed: int = 0,
+    size_col: str | None = None,
 ) -> DataFrame:
     """``(row, size, source_size, target, taken, draws)``: one row per document.
 
@@ -107,24 +107,28 @@ def mix(
     included, and ``draws`` lists for each time its ``shard``, ``place`` in the
     shard and ``words``. One document a source may be cut where its quota ends;
     all others come whole. Same rows, same result. Documents without words are
-    never drawn; a null source is a source of its own.
+    never drawn; a null source is a source of its own. ``size_col`` names a column
+    that already holds the word counts; the texts are then not needed.
     """
+    content = f"row.`{size_col or text_col}`"
+    size = F.col(content).cast("long") if size_col else word_count(content)
     sized = docs.select(F.struct("*").alias("row")).select(
-        "row", word_count(f"row.`{text_col}`").alias("size"), F.col(f"row.`{source_col}`").alias("source")
+        "row", size.alias("size"), F.col(f"row.`{source_col}`").alias("source")
     )
     sources = plan_sources(sized, "size", "source", weights)
     spark = docs.sparkSession
+    # Buckets, and documents in each, both grow with the square root of a source's documents.
     table = spark.createDataFrame(
-        [(k, s.name, s.size, s.target, s.rows // BUCKET_ROWS + 1) for k, s in enumerate(sources)],
+        [(k, s.name, s.size, s.target, isqrt(s.rows) + 1) for k, s in enumerate(sources)],
         "k int, name string, source_size long, target double, buckets long",
     )
     quotas = np.array([-(-int(np.ceil(s.target)) // BLOCK_WORDS) for s in sources], dtype=np.int64)
     ends = split_quotas(quotas, shards, seed).cumsum(axis=0)
 
     # Words before each document in its source's random order: sums over buckets, then within one.
-    order = F.xxhash64(F.lit(seed), f"row.`{text_col}`", *[f"row.`{c}`" for c, t in docs.dtypes if t in ("bigint", "int")])
+    order = F.xxhash64(F.lit(seed), content, *[f"row.`{c}`" for c, t in docs.dtypes if t in ("bigint", "int")])
     keyed = (
-        sized.join(table, F.col("source").eqNullSafe(F.col("name")))
+        sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("order", order)
         .withColumn("bucket", F.pmod("order", "buckets"))
     )
@@ -188,5 +192,5 @@ def mixed_rows(mixed: DataFrame) -> DataFrame:
 def mixed_documents(spark, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document of the ``documents`` table."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sized = docs.select("doc_id", "source", "text")
-    return mix(sized).select("row.doc_id", "size", "source_size", "target", "taken", "draws")
+    sized = docs.select("doc_id", "source", word_count("text").alias("words"))
+    return mix(sized, size_col="words").select("row.doc_id", "size", "source_size", "target", "taken", "draws")
