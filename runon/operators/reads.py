@@ -2,7 +2,7 @@
 k-mer tables and ribosomal depletion.
 
 Per-read logic is written with Spark's higher-order array functions, so it
-runs in the JVM with whole-stage code generation rather than in Python.
+runs in the JVM rather than in Python.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ ADAPTERS = (
     ("small_rna", "TGGAATTCTCGG"),
 )
 DEFAULT_ADAPTER = "AGATCGGAAGAGC"
+# Bases from the start of one tile of a contig to the next.
+TILE = 4096
 READ_COLUMNS = ["sample", "run", "mate", "read_id", "record_no", "seq", "qual"]
 
 
@@ -198,29 +200,33 @@ def reverse_complement(seq: Column) -> Column:
     return F.translate(F.reverse(seq), "ACGTNacgtn", "TGCANtgcan")
 
 
-def contig_kmers(sequences: DataFrame, k: int = 25) -> DataFrame:
-    """Every k-base word of each contig with its 0-based position, upper-cased, A/C/G/T only.
+def sequence_tiles(sequences: DataFrame, keys: list[str], overlap: int) -> DataFrame:
+    """Sequence chunks of any length cut anew: ``keys, tile, offset, text`` (upper case).
 
-    Each chunk is extended by the first ``k - 1`` bases of the next chunk
-    (found by an equi-join on the next offset), so words spanning chunk
-    boundaries are included without a window over the whole contig.
+    A tile starts every ``TILE`` bases and runs ``overlap`` bases into the next
+    ones, however many chunks that takes, so that no word is lost at a border.
     """
-    chunks = sequences.select("path", "contig", "offset", F.upper("seq").alias("seq"))
-    nxt = chunks.select(
-        F.col("path").alias("_npath"),
-        F.col("contig").alias("_ncontig"),
-        F.col("offset").alias("_noff"),
-        F.substring("seq", 1, k - 1).alias("_head"),
+    chunks = sequences.where("length(seq) > 0").select(
+        *keys, F.col("offset").cast("long").alias("o"), F.upper("seq").cast("binary").alias("s")
+    )
+    parts = F.expr(
+        f"""transform(
+              sequence(greatest(0L, floor((o - {overlap}) / {TILE})), floor((o + length(s) - 1) / {TILE})),
+              t -> named_struct('tile', t, 'at', greatest(o, t * {TILE}), 'text', substring(s,
+                     CAST(greatest(o, t * {TILE}) - o + 1 AS INT),
+                     CAST(least(o + length(s), (t + 1) * {TILE} + {overlap}) - greatest(o, t * {TILE}) AS INT))))"""
     )
-    ext = chunks.join(
-        nxt,
-        (F.col("path") == F.col("_npath"))
-        & (F.col("contig") == F.col("_ncontig"))
-        & (F.col("_noff") == F.col("offset") + F.length("seq")),
-        "left",
-    ).select("path", "contig", "offset", "seq", F.concat("seq", F.coalesce("_head", F.lit(""))).alias("_ext"))
+    text = F.expr("array_join(transform(array_sort(collect_set(struct(p.at, p.text))), x -> CAST(x.text AS STRING)), '')")
+    tiles = chunks.select(*keys, F.explode(parts).alias("p")).groupBy(*keys, F.col("p.tile").alias("tile")).agg(text.alias("text"))
+    return tiles.select(*keys, "tile", (F.col("tile") * TILE).alias("offset"), "text")
+
+
+def contig_kmers(sequences: DataFrame, k: int = 25) -> DataFrame:
+    """Every k-base word of each contig with its 0-based position, upper-cased, A/C/G/T only."""
+    tiles = sequence_tiles(sequences, ["path", "contig"], overlap=k - 1)
+    ext = tiles.select("path", "contig", "offset", F.substring("text", 1, TILE).alias("seq"), F.col("text").alias("_ext"))
     # Words are cut inside one array expression so that exploded rows carry a
-    # single 25-base word, not a copy of the whole extended chunk.
+    # single 25-base word, not a copy of the whole extended tile.
     return words_at_positions(ext, "seq", "_ext", k).filter(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$")).select(
         "kmer", "path", "contig", "pos"
     )

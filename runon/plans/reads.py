@@ -123,9 +123,7 @@ def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Reads(spark, data_dir)
     kept, _ = r.trimmed()
     depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="both")
-    genome = r.sequences(GENOME)
-    sizes = chrom_sizes_from_sequences(spark, data_dir)
-    return place_reads(depleted, genome, sizes)
+    return place_reads(depleted, r.sequences(GENOME))
 
 
 def _stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
@@ -168,8 +166,7 @@ def fastq_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ingested = _stage(spark, folder, "ingested", lambda: r.ingested)
     trimmed = _stage(spark, folder, "trimmed", lambda: ops.trim_reads(ingested)[0])
     depleted = _stage(spark, folder, "depleted", lambda: ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0])
-    sizes = chrom_sizes_from_sequences(spark, data_dir)
-    placed = _stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME), sizes))
+    placed = _stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME)))
     records = placements_as_records(placed)
     study = Study(spark, data_dir)
     samples_col = ingested.select(F.sort_array(F.collect_set("sample"))).scalar()
@@ -193,7 +190,7 @@ def legacy_paired_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = r.ingested.filter(F.col("mate").isin(1, 2))
     kept, _ = ops.trim_reads(paired)
     depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="either")
-    placed = place_reads(depleted, r.sequences(GENOME), chrom_sizes_from_sequences(spark, data_dir))
+    placed = place_reads(depleted, r.sequences(GENOME))
     records = placements_as_records(placed).select("sample", "chrom", "start", "end")
     blacklist = read_table(spark, data_dir, "blacklist").select("chrom", "start", "end")
     return coverage.depth_runs(coverage.exclude_overlapping(records, blacklist))
