@@ -5,11 +5,14 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runon.operators import reads as ops
 from runon.operators import samples
+from runon.session import work_dir
 from runon.sources import fastq
 from runon.sources.tables import read_table
 
@@ -126,28 +129,26 @@ def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_reads(depleted, r.sequences(GENOME))
 
 
-def _stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read a finished stage from ``folder/name``, or build, write and read it.
 
     A stage is finished when its ``_SUCCESS`` marker exists, so a rerun after
     a stop recomputes only missing stages and never appends twice.
     """
-    import os
-
-    path = os.path.join(folder, name)
-    if not os.path.exists(os.path.join(path, "_SUCCESS")):
+    path = f"{folder}/{name}"
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    import hashlib
-    import os
-
-    from runon.session import work_dir
-
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark), job, tag)
+def run_folder(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...]) -> str:
+    """Folder for a job's stages, named by the files of its input tables: changed input starts afresh."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    found = files.load([f"{data_dir}/{t}.parquet" for t in tables]).select("path", "modificationTime", "length")
+    each = F.sha2(F.concat_ws("|", "path", F.unix_micros("modificationTime"), "length"), 256)
+    tag = found.select(F.sha2(F.array_join(F.sort_array(F.collect_list(each)), ""), 256)).first()[0]
+    return f"{work_dir(spark)}/{job}/{tag[:32]}"
 
 
 def placements_as_records(placed: DataFrame) -> DataFrame:
@@ -161,12 +162,12 @@ def fastq_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from runon.operators.mapping import place_reads
     from runon.plans.study import Study
 
-    folder = _run_folder(spark, data_dir, "fastq_to_counts")
+    folder = run_folder(spark, data_dir, "fastq_to_counts", ("fastq_reads", "run_table", "ref_sequences"))
     r = Reads(spark, data_dir, selected_only=True)
-    ingested = _stage(spark, folder, "ingested", lambda: r.ingested)
-    trimmed = _stage(spark, folder, "trimmed", lambda: ops.trim_reads(ingested)[0])
-    depleted = _stage(spark, folder, "depleted", lambda: ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0])
-    placed = _stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME)))
+    ingested = stage(spark, folder, "ingested", lambda: r.ingested)
+    trimmed = stage(spark, folder, "trimmed", lambda: ops.trim_reads(ingested)[0])
+    depleted = stage(spark, folder, "depleted", lambda: ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0])
+    placed = stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME)))
     records = placements_as_records(placed)
     study = Study(spark, data_dir)
     samples_col = ingested.select(F.sort_array(F.collect_set("sample"))).scalar()
