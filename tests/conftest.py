@@ -1,17 +1,16 @@
 import os
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from runon.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    import tempfile
+    from runon.session import local_session
 
     session = local_session(cores=8, shuffle_partitions=8, memory="8g", checkpoint=tempfile.mkdtemp(prefix="runon-test-"))
     yield session
