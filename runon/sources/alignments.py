@@ -44,7 +44,7 @@ def read_sam(spark: SparkSession, path: str, sample: str | None = None) -> DataF
         fields[6].alias("rnext"),
         fields[7].cast("long").alias("pnext"),
         fields[8].cast("long").alias("tlen"),
-        F.array_join(F.slice(fields, 12, 1000), "\t").alias("tags"),
+        F.array_join(F.slice(fields, 12, F.greatest(F.size(fields) - 11, F.lit(0))), "\t").alias("tags"),
     )
 
 
