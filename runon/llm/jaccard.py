@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.llm.graph import connected_components
@@ -171,6 +171,8 @@ def _prefixes(sets: DataFrame) -> DataFrame:
 
     Here the orders go by the exact number of holders. Elements without a second
     holder come first and are left out, and with them all sets whose prefix has no others.
+    ``held`` counts a set's elements that others have too. ``weight`` is the mean logarithm of the holders over a set's elements: among edited
+    copies of a document it is highest for the document itself.
     """
     n = sets.select("node", F.size("tokens").alias("n"))
     tokens = sets.select("node", F.explode("tokens").alias("token"))
@@ -185,38 +187,37 @@ def _prefixes(sets: DataFrame) -> DataFrame:
         ).alias(f"order{k}")
         for k in ORDERS
     )
-    return shared.where(length > 0).select("node", "n", *orders)
+    weight = F.aggregate("shared", F.lit(0.0), lambda total, s: total + F.log2(s.holders)) / F.col("n")
+    return shared.where(length > 0).select("node", "n", F.size("shared").alias("held"), weight.alias("weight"), *orders)
 
 
 def _linked(sets: DataFrame) -> DataFrame:
     """``(node, component)`` of the sets that have links.
 
     Many near copies of one document would make a number of pairs that is
-    quadratic in their number. Members of one component need no further
-    comparison, so the first rounds compare each set with one hub among those that
-    share an element with it, and the last compares all pairs whose components still differ.
+    quadratic in their number, though most of these link only with the document.
+    Members of one component need no further comparison. So each element names a
+    hub among its holders, by weight in the first round and at random after it; each
+    set is compared with the hub that most of its elements name; and the last round
+    compares all pairs whose components still differ.
     """
     prefixes = stored(_prefixes(sets), "prefixes")
-    postings = prefixes.select("node", "n", F.explode(f"order{ORDERS[0]}").alias("token"))
+    postings = prefixes.select("node", "n", "held", "weight", F.posexplode(f"order{ORDERS[0]}").alias("at", "token"))
+    # A pair has no more in common than either set holds from their first common element on.
+    postings = postings.withColumn("rest", F.col("held") - F.col("at"))
     groups = links = None
     for turn in range(HUB_ROUNDS + 1):
-        held = postings.withColumn("component", F.col("node"))
+        placed = postings.withColumn("component", F.col("node"))
         if groups is not None:
-            held = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sides = {
-            side: held.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component"))) for side in "ab"
-        }
-        near = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
+            placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         if turn < HUB_ROUNDS:
-            rank = F.xxhash64("node", F.lit(turn))
-            hubs = held.groupBy("token").agg(F.min_by(F.struct("node", "n", "component"), rank).alias("hub"))
-            hubs = hubs.select("token", *(F.col(f"hub.{c}").alias(f"{c}_a") for c in ("node", "n", "component")))
-            met = hubs.join(sides["b"], "token").where(near & (F.col("component_a") != F.col("component_b")))
-            rank = F.xxhash64("node_a", F.lit(turn))
-            pairs = met.groupBy(F.col("node_b").alias("b")).agg(F.min_by("node_a", rank).alias("a"))
+            rank = F.struct(F.xxhash64("node", F.lit(turn)) if turn else F.col("weight"), "node")
+            hubs = placed.groupBy("token").agg(F.max_by(F.struct("node", "n", "held", "component"), rank).alias("hub"))
+            hubs = hubs.select("token", *(F.col(f"hub.{c}").alias(f"{c}_a") for c in ("node", "n", "held", "component")))
+            met = hubs.join(_side(placed, "b", "token"), "token").where(_may_link("held") & (F.col("component_a") != F.col("component_b")))
+            pairs = met.groupBy(F.col("node_b").alias("b")).agg(F.mode("node_a", True).alias("a"))
         else:
-            met = sides["a"].join(sides["b"], "token").where(near & (F.col("component_a") < F.col("component_b")))
-            pairs = met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+            pairs = _across(placed)
         new = stored(_verified(pairs.select("a", "b"), prefixes, sets), "links")
         if groups is None or not new.isEmpty():
             links = new if links is None else links.union(new)
@@ -224,6 +225,30 @@ def _linked(sets: DataFrame) -> DataFrame:
     return groups
 
 
+def _side(postings: DataFrame, side: str, *keys: str) -> DataFrame:
+    return postings.select(*(F.col(c) if c in keys else F.col(c).alias(f"{c}_{side}") for c in postings.columns))
+
+
+def _may_link(common: str) -> Column:
+    """Whether sides a and b are similar enough if they share as many elements as ``common`` allows."""
+    most = F.least(f"{common}_a", f"{common}_b")
+    return (100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))
+
+
+def _across(placed: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs that may link and lie in different components.
+
+    Components meet first, by the best that their members could reach, so that
+    members of one component are never paired with each other.
+    """
+    placed = placed.select("token", "component", "node", "n", "rest")
+    best = placed.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    met = _side(best, "a", "token").join(_side(best, "b", "token"), "token")
+    met = met.where(_may_link("rest") & (F.col("component_a") < F.col("component_b"))).select("token", "component_a", "component_b")
+    pairs = met.join(_side(placed, "a", "token"), ["token", "component_a"]).join(_side(placed, "b", "token"), ["token", "component_b"])
+    return pairs.where(_may_link("rest")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that share a prefix element under every order and are similar enough."""
     rest = [f"order{k}" for k in ORDERS[1:]]
