@@ -244,9 +244,11 @@ def _across(placed: DataFrame) -> DataFrame:
     placed = placed.select("token", "component", "node", "n", "rest")
     best = placed.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
     met = _side(best, "a", "token").join(_side(best, "b", "token"), "token")
-    met = met.where(_may_link("rest") & (F.col("component_a") < F.col("component_b"))).select("token", "component_a", "component_b")
-    pairs = met.join(_side(placed, "a", "token"), ["token", "component_a"]).join(_side(placed, "b", "token"), ["token", "component_b"])
-    return pairs.where(_may_link("rest")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    met = met.where(_may_link("rest") & (F.col("component_a") < F.col("component_b")))
+    for side in "ab":  # members take the place of their component's best, so the bound tightens twice
+        met = met.drop(f"n_{side}", f"rest_{side}").join(_side(placed, side, "token"), ["token", f"component_{side}"])
+        met = met.where(_may_link("rest"))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
