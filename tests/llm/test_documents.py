@@ -174,6 +174,13 @@ def test_components_equal_brute_force(spark):
                 words[r.randrange(len(words))] = f"edit{r.random()}"
     shared = prose(99, 60, 5000)  # a passage that many otherwise different documents quote
     rows += [(len(rows) + k, f"{shared} {prose(200 + k, 40, 5000)}") for k in range(30)]
+    original = prose(98, 120, 5000).split()
+    rows.append((len(rows), " ".join(original)))
+    for k in range(40):  # edited copies that link with the original alone
+        words = list(original)
+        for at in (10, 50, 90):
+            words[at + k % 20] = f"own{k}"
+        rows.append((len(rows), " ".join(words)))
     rows += [(1000, "A b"), (1001, "a B"), (1002, "a b c"), (1003, None), (1004, " "), (1005, "a")]
     r.shuffle(rows)
     got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
