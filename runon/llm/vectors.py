@@ -2,7 +2,9 @@
 
 Every vector is described by its nearest reference points (pivots) in order of
 closeness. Similar vectors see the pivots alike, so candidates are vectors that
-share at least three of their nearest ones. The inverted lists are kept per set of
+share at least three of their nearest ones. Pivots lie far apart: seen from a large
+group of near copies, pivots out of that group would all be about equally close, and
+their order chance. The inverted lists are kept per set of
 three pivots; the number of pivots grows with the cube root of the number of
 vectors, which keeps the lists short at any size. Candidates are then compared
 exactly, each pair once however many lists it shares.
@@ -26,6 +28,7 @@ LEAST_COSINE = 0.95
 NEAREST = 8  # pivots that describe a vector
 SHARED = 3  # of them that candidates must have in common
 PIVOTS_PER_ROOT, MOST_PIVOTS = 8, 8192
+PIVOT_COSINE = 2 * LEAST_COSINE**2 - 1  # of two pivots, at most: no vector is similar to both
 
 
 def _usable(vector: np.ndarray | None) -> np.ndarray | None:
@@ -47,8 +50,10 @@ def _identified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_pivots(units: DataFrame) -> np.ndarray:
-    """Reference points: distinct vectors drawn at random, 8 times the cube root of their number, 8192 at most.
+    """Reference points: 8 times the cube root of the number of distinct vectors, 8192 at most.
 
+    They are vectors drawn at random, without those close to one drawn before. Where
+    too few are left, as in a table that is mostly one group, random directions follow.
     All have the most common length; vectors of another length link only with equal ones.
     """
     sizes = units.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n")).collect()
@@ -56,8 +61,20 @@ def fit_pivots(units: DataFrame) -> np.ndarray:
         return np.empty((0, 0))
     size, n = max((r["n"], r["size"]) for r in sizes)[::-1]
     wanted = min(MOST_PIVOTS, int(np.ceil(PIVOTS_PER_ROOT * n ** (1 / 3))))
-    drawn = units.where(F.size("unit") == size).orderBy(F.xxhash64("same")).limit(wanted)
-    return np.array([r["unit"] for r in drawn.select("unit").collect()], dtype=float)
+    drawn = units.where(F.size("unit") == size).orderBy(F.xxhash64("same")).limit(2 * wanted)
+    return spread_pivots(np.array([r["unit"] for r in drawn.select("unit").collect()], dtype=float), wanted)
+
+
+def spread_pivots(drawn: np.ndarray, wanted: int) -> np.ndarray:
+    """``wanted`` unit vectors: the first of ``drawn`` that lie far apart, then random directions."""
+    pivots = np.random.default_rng(0).normal(size=(wanted, drawn.shape[1]))
+    pivots /= np.linalg.norm(pivots, axis=1)[:, None]
+    n = 0
+    for unit in drawn:
+        if n < wanted and (pivots[:n] @ unit <= PIVOT_COSINE).all():
+            pivots[n] = unit
+            n += 1
+    return pivots
 
 
 def pivot_lists(units: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -75,20 +92,26 @@ def pivot_lists(units: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def similar_pairs(described: DataFrame) -> DataFrame:
-    """``(a, b)``: pairs of different vectors with a cosine of at least 0.95 that share three nearest pivots."""
+    """``(a, b)``: pairs of different vectors with a cosine of at least 0.95 that share three nearest pivots.
+
+    Near copies mostly have the same nearest pivots. So sets of pivots meet first, each
+    pair of sets once, and then the vectors that they describe.
+    """
     k = range(NEAREST)
-    sorted_pivots = F.array_sort("nearest")
-    sets = F.filter(
+    keys = F.filter(
         F.array(*(F.array(*(F.get("p", F.lit(i)) for i in chosen)) for chosen in combinations(k, SHARED))),
         lambda s: F.get(s, F.lit(SHARED - 1)).isNotNull(),
     )
-    listed = described.select("same", "unit", sorted_pivots.alias("p")).select("same", "unit", "p", F.explode(sets).alias("key"))
-    a = listed.select("key", F.col("same").alias("a"), F.col("unit").alias("u"), F.col("p").alias("p_a"))
-    b = listed.select("key", F.col("same").alias("b"), F.col("unit").alias("v"), F.col("p").alias("p_b"))
-    cosine = F.aggregate(F.zip_with("u", "v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    members = described.select("same", "unit", F.array_sort("nearest").alias("p"))
+    listed = members.select("p").distinct().select("p", F.explode(keys).alias("key"))
+    a, b = listed.select("key", F.col("p").alias("p_a")), listed.select("key", F.col("p").alias("p_b"))
     first_common = F.slice(F.array_intersect("p_a", "p_b"), 1, SHARED)  # the one list that answers for the pair
-    met = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (first_common == a["key"]) & (cosine >= LEAST_COSINE))
-    return met.select("a", "b")
+    sets = a.join(b, (a["key"] == b["key"]) & (F.col("p_a") <= F.col("p_b")) & (first_common == a["key"])).select("p_a", "p_b")
+    cosine = F.aggregate(F.zip_with("u", "v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    once = (F.col("p_a") < F.col("p_b")) | (F.col("a") < F.col("b"))
+    met = sets.join(members.select(F.col("p").alias("p_a"), F.col("same").alias("a"), F.col("unit").alias("u")), "p_a")
+    others = members.select(F.col("p").alias("of_b"), F.col("same").alias("b"), F.col("unit").alias("v"))
+    return met.join(others, (F.col("p_b") == F.col("of_b")) & once & (cosine >= LEAST_COSINE)).select("a", "b")
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -108,7 +131,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         "distinct-vectors",
     )
     pivots = fit_pivots(classes)
-    links = stored(similar_pairs(pivot_lists(classes, pivots)), "vector-links")
+    links = stored(similar_pairs(stored(pivot_lists(classes, pivots), "pivot-lists")), "vector-links")
     own = classes.select("same", "lowest", "copies")
     both = links.union(links.select("b", "a"))
     linked = both.join(own.select(F.col("same").alias("b"), "copies"), "b").groupBy(F.col("a").alias("same")).agg(

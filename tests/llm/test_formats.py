@@ -128,6 +128,18 @@ def test_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(df.where("vec_id < 1")).first().n_links == 0
 
 
+@pytest.mark.parametrize("alone", [1200, 0])
+def test_links_inside_a_large_group_of_near_copies(spark, alone):
+    r = np.random.default_rng(6)
+    group = r.normal(size=64) + r.normal(size=(600, 64)) * 0.17
+    x = np.concatenate([r.normal(size=(alone, 64)), group])
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    u = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = (u @ u.T >= 0.95).sum() - len(u)
+    found = vectors.near_duplicate_vectors(df).agg(F.sum("n_links")).first()[0]
+    assert linked > 300_000 and 0.9 * linked <= found <= linked
+
+
 # Likelihood
 
 
