@@ -101,7 +101,8 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
 
     A document with a link has fewer elements of its own than its prefix is long.
     So it has none if that many of the elements tried are in no other document.
-    Very common elements need no look-up; ``tokens`` is null if too few others are left.
+    Very common elements need no look-up. If too few others are left, a link is possible whatever
+    is found, and ``spare`` is negative; partners still look for those that are left.
     """
     for batch in batches:
         rows = []
@@ -111,7 +112,7 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
                 own = _prefix_length(len(s))
                 tried = _first(s, popularity, ORDERS[0], own + own // 2)
                 tried = tried[popularity[tried & np.uint64(CELLS - 1)] == 0]
-                rows.append((doc, len(tried) - own, tried.view(np.int64) if len(tried) >= own else None))
+                rows.append((doc, len(tried) - own, tried.view(np.int64)))
         yield pd.DataFrame(rows, columns=["doc", "spare", "tokens"]).astype({"doc": "Int64"})
 
 
@@ -142,7 +143,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tried = texts.mapInPandas(partial(_tried, popularity=popularity), "doc long, spare int, tokens array<long>")
     tokens = tried.select("doc", "spare", F.explode_outer("tokens").alias("token"))
     same_token = Window.partitionBy(F.coalesce("token", F.xxhash64("doc")))
-    shared = tokens.withColumn("holders", F.count("*").over(same_token)).where("holders > 1 OR token IS NULL")
+    shared = tokens.withColumn("holders", F.count("*").over(same_token)).where("holders > 1 OR spare < 0")
     possible = shared.groupBy("doc").agg((F.count("*") > F.min("spare")).alias("possible"))
     lowest = classes.select(F.col("first").alias("doc")).distinct()
     found = possible.where("possible").select(F.col("doc").alias("other")).distinct()

@@ -181,6 +181,10 @@ def test_components_equal_brute_force(spark):
         for at in (10, 50, 90):
             words[at + k % 20] = f"own{k}"
         rows.append((len(rows), " ".join(words)))
+    passage = prose(97, 84, 5000)  # so widely quoted that only the rest of a document is looked up
+    rows += [(len(rows) + k, f"{passage} {prose(300 + k, 100, 5000)}") for k in range(12)]
+    quoting = f"{passage} {prose(96, 20, 5000)}"
+    rows += [(900, quoting), (901, f"{quoting} {prose(95, 30, 5000)}")]
     rows += [(1000, "A b"), (1001, "a B"), (1002, "a b c"), (1003, None), (1004, " "), (1005, "a")]
     r.shuffle(rows)
     got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
