@@ -1,14 +1,17 @@
 """Main text of web pages, by what the pages of a host have in common.
 
 One page alone rarely tells its article from a long notice. So each page names the
-innermost container that holds most of its readable text, as a path of tags and
+innermost container that holds all of its readable text, as a path of tags and
 classes without numbers, and the pages of a host vote. The winning path is then
-read from every page of the host; a page without it falls back to its own choice.
+read from every page of the host whose readable text it holds, a long notice beside
+it aside; any other page falls back to its own choice.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,7 +34,8 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 CONTAINERS = frozenset("main article section div nav header footer aside form table tbody tr td th ul ol dl".split())
-BLOCKS = CONTAINERS | frozenset("html body p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption address hr caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | HEADINGS | frozenset("html body p li dt dd pre blockquote figure figcaption address hr caption".split())
 #: Elements that never hold the article.
 BOILERPLATE_TAGS = frozenset("head nav footer aside form dialog menu".split())
 #: Words in a class, id or role that mark such an element.
@@ -40,7 +44,8 @@ BOILERPLATE_NAMES = frozenset(
     " disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related"
     " recommended replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-MOST = 0.8  # share of a page's readable text that its container must hold
+#: Elements in which a text outside the host's container is never a notice.
+SECTIONS = ("article", "main", "section")
 
 
 def _path_part(tag: str, attributes: str) -> str:
@@ -50,10 +55,13 @@ def _path_part(tag: str, attributes: str) -> str:
 
 
 def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Path, text and length of link text of each block outside boilerplate, in page order."""
+    """Path, text and length of link text of each block outside boilerplate, in page order.
+
+    A heading often links to its own page, so links in headings count as plain text.
+    """
     stack: list[tuple[str, str, bool]] = []  # tag, path part, inside boilerplate
     text: list[str] = []
-    in_link, linked = False, 0
+    in_link, in_heading, linked = False, False, 0
 
     def flush():
         nonlocal linked
@@ -69,7 +77,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
             raw = token[0]
             if raw[0] != "<" or raw == "<":
                 text.append(raw)
-                linked += len(raw) * in_link
+                linked += len(raw) * (in_link and not in_heading)
             continue
         tag, closing, attributes = tag.lower(), token[2] == "/", token[4]
         if tag == "a":
@@ -78,6 +86,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
             text.append(" ")
         elif tag in BLOCKS or tag in BOILERPLATE_TAGS:
             yield from flush()
+            in_heading = tag in HEADINGS and not closing
             if tag not in CONTAINERS and tag not in BOILERPLATE_TAGS:
                 continue
             if not closing:
@@ -93,29 +102,40 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 
 def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple[str, ...], int] | None:
-    """Innermost path that holds most of the readable text, and how much that is; text in links doesn't count."""
-    size: dict[tuple[str, ...], int] = {}
-    for path, text, links in found:
-        for k in range(len(path) + 1):
-            size[path[:k]] = size.get(path[:k], 0) + max(len(text) - 2 * links, 0)
-    total = size.get((), 0)
-    if not total:
+    """Innermost path that holds all readable text, and how much that is; blocks that are mostly links don't count."""
+    readable = [(path, len(text) - 2 * links) for path, text, links in found if len(text) > 2 * links]
+    if not readable:
         return None
-    return max(((p, n) for p, n in size.items() if n >= MOST * total), key=lambda x: (len(x[0]), x[1], x[0]))
+    return tuple(os.path.commonprefix([path for path, _ in readable])), sum(n for _, n in readable)
+
+
+def _without_notices(found: list[tuple[tuple[str, ...], str, int]], wanted: tuple[str, ...]) -> list[tuple[tuple[str, ...], str, int]]:
+    """Blocks without those that are alone in a container beside ``wanted`` and longer than all text in it."""
+    length = sum(len(text) for path, text, _ in found if path[: len(wanted)] == wanted)
+    alone = Counter(path for path, _, _ in found)
+
+    def notice(path: tuple[str, ...], text: str) -> bool:
+        beside = path[: len(wanted)] != wanted and path != wanted[: len(path)]
+        return beside and alone[path] == 1 and len(text) > length and not any(part.split(".")[0] in SECTIONS for part in path)
+
+    return [block for block in found if not notice(*block[:2])] if length else found
 
 
 def container_text(html: str | None, path: str | None) -> str:
-    """Text of the blocks under ``path``, or under the page's own best container if it lacks that path.
+    """Text of the blocks under ``path``, or under the page's own best container if that path lacks readable text of the page.
 
     The empty path is the whole page; null stands for no path.
     """
     found = list(blocks(html))
     wanted = tuple((path or "").split())
-    own = [text for p, text, _ in found if p[: len(wanted)] == wanted]
-    if not own or path is None:
-        best = best_container(found)
-        own = [text for p, text, _ in found if best and p[: len(best[0])] == best[0]]
-    return "\n\n".join(own)
+    if path is not None:
+        found = _without_notices(found, wanted)
+    best = best_container(found)
+    if best and (path is None or best[0][: len(wanted)] != wanted):
+        wanted = best[0]
+    elif path is None:
+        return ""
+    return "\n\n".join(text for p, text, _ in found if p[: len(wanted)] == wanted)
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -105,6 +105,18 @@ def test_article_without_its_surroundings(spark):
     assert pages.main_texts(df.where("false")).count() == 0
 
 
+def test_whole_article_around_and_beside_its_body(spark):
+    body = '<div class="body"><p>' + "and on " * 90 + "</p><p>End.</p></div>"
+    page = f'<div class="links"><a href="/">Home</a></div><article><h1><a href="/1">Title</a></h1><p>Lead</p>{body}</article>'
+    parts = '<div class="text"><p>One.</p><p>Two.</p></div>'
+    rows = [(0, "https://a.example/", page)] + [(k, "https://b.example/", parts) for k in (1, 2, 3)]
+    rows.append((4, "https://b.example/", f'{parts}<section><p>{"Half of it. " * 9}</p></section><div class="more"><p>Three.</p><p>Four.</p></div>'))
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "\n\n".join(["Title", "Lead", ("and on " * 90).strip(), "End."])
+    assert got[1] == "One.\n\nTwo."
+    assert got[4] == "\n\n".join(["One.", "Two.", ("Half of it. " * 9).strip(), "Three.", "Four."])
+
+
 # Vectors
 
 
