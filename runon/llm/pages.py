@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ _LETTERS = re.compile(r"[a-z]+")
 CONTAINERS = frozenset("main article section div nav header footer aside form table tbody tr td th ul ol dl".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset("html body p li dt dd pre blockquote figure figcaption address hr caption".split())
-#: Elements that never hold the article.
+#: Elements that don't hold the article; only a form may wrap it.
 BOILERPLATE_TAGS = frozenset("head nav footer aside form dialog menu".split())
 #: Words in a class, id or role that mark such an element.
 BOILERPLATE_NAMES = frozenset(
@@ -44,6 +45,11 @@ BOILERPLATE_NAMES = frozenset(
     " disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related"
     " recommended replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, names of parts that can be longer than the article.
+LONG_NAMES = frozenset("comment comments consent cookie cookies disclaimer disqus replies respond".split())
+#: What a container has or lacks says nothing about the container itself, as in "has-sidebar".
+_ASIDES = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]*")
+PROSE = 50  # characters of a block that is more than a label
 #: Elements in which a text outside the host's container is never a notice.
 SECTIONS = ("article", "main", "section")
 
@@ -54,12 +60,32 @@ def _path_part(tag: str, attributes: str) -> str:
     return ".".join([tag, *names])
 
 
-def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
+class _Open(NamedTuple):
+    """An open container: ``marks`` are the wrappers around it that may be boilerplate, ``article`` what it belongs to."""
+
+    tag: str
+    part: str
+    dropped: bool
+    marks: tuple[int, ...]
+    article: tuple[str, tuple[int, ...]] | None  # main or article, and the marks around it
+
+
+def _names(attributes: str) -> set[str]:
+    """Words in the class, id and role of an element."""
+    values = (_ASIDES.sub(" ", (m[1] or m[2] or m[3] or "").lower()) for m in _NAMES.finditer(attributes))
+    return {w for value in values for w in _LETTERS.findall(value)}
+
+
+def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of link text of each block outside boilerplate, in page order.
 
     A heading often links to its own page, so links in headings count as plain text.
+    A form or an element with a boilerplate name stays if it wraps the article.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path part, inside boilerplate
+    stack: list[_Open] = []
+    found: list[tuple[_Open | None, tuple[str, ...], str, int]] = []
+    long_marks: set[int] = set()
+    n_marks = 0
     text: list[str] = []
     in_link, in_heading, linked = False, False, 0
 
@@ -68,8 +94,8 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
         joined, links = " ".join(unescape("".join(text)).split()), linked
         text.clear()
         linked = 0
-        if joined and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), joined, links
+        if joined and not (stack and stack[-1].dropped):
+            found.append((stack[-1] if stack else None, tuple(s.part for s in stack), joined, links))
 
     for token in _TOKEN.finditer(html or ""):
         tag = token[3]
@@ -85,20 +111,52 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag == "br":
             text.append(" ")
         elif tag in BLOCKS or tag in BOILERPLATE_TAGS:
-            yield from flush()
+            flush()
             in_heading = tag in HEADINGS and not closing
             if tag not in CONTAINERS and tag not in BOILERPLATE_TAGS:
                 continue
             if not closing:
-                inside = bool(stack) and stack[-1][2]
-                names = {w for m in _NAMES.finditer(attributes) for w in _LETTERS.findall((m[1] or m[2] or m[3] or "").lower())}
-                page_header = tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-                marked = tag not in ("main", "article") and names & BOILERPLATE_NAMES
-                stack.append((tag, _path_part(tag, attributes), bool(inside or tag in BOILERPLATE_TAGS or page_header or marked)))
-            elif any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
+                around = stack[-1] if stack else _Open("", "", False, (), None)
+                marks, article = around.marks, around.article
+                names = _names(attributes) & BOILERPLATE_NAMES
+                page_header = tag == "header" and not any(s.tag in ("article", "main") for s in stack)
+                if tag in ("main", "article"):
+                    if not names and (article is None or article[0] != "main"):
+                        article = (tag, marks)
+                elif names or tag == "form":
+                    marks = (*marks, n_marks)
+                    if names & LONG_NAMES:
+                        long_marks.add(n_marks)
+                    n_marks += 1
+                dropped = around.dropped or page_header or (tag in BOILERPLATE_TAGS and tag != "form")
+                stack.append(_Open(tag, _path_part(tag, attributes), dropped, marks, article))
+            elif any(s.tag == tag for s in stack):
+                while stack.pop().tag != tag:
                     pass
-    yield from flush()
+    flush()
+    wrappers = _wrappers(found, long_marks) if n_marks else set()
+    return [block for where, *block in found if where is None or wrappers.issuperset(where.marks)]
+
+
+def _wrappers(found: list[tuple[_Open | None, tuple[str, ...], str, int]], long_marks: set[int]) -> set[int]:
+    """Marks of elements that hold the main element or the only articles of the page.
+
+    On a page without articles, marks of elements with several blocks that hold most of its prose.
+    """
+    articles = {where.article for where, *_ in found if where and where.article}
+    free = any(not marks for _, marks in articles)
+    wrappers = {mark for tag, marks in articles if tag == "main" or not free for mark in marks}
+    if articles:  # comments can be articles too, which doesn't make them the page's article
+        beside = any(len(text) - 2 * links >= PROSE and not (where and where.marks) for where, _, text, links in found)
+        of_main = {mark for tag, marks in articles if tag == "main" for mark in marks}
+        return wrappers - (long_marks - of_main if beside else set())
+    prose, parts = Counter(), Counter()
+    for where, _, text, links in found:
+        marks = where.marks if where else ()
+        parts.update(marks)
+        if len(text) - 2 * links >= PROSE:
+            prose.update(dict.fromkeys((None, *marks), len(text)))
+    return {m for m in parts if m not in long_marks and parts[m] > 1 and 2 * prose[m] > prose[None]}
 
 
 def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple[str, ...], int] | None:
@@ -126,7 +184,7 @@ def container_text(html: str | None, path: str | None) -> str:
 
     The empty path is the whole page; null stands for no path.
     """
-    found = list(blocks(html))
+    found = blocks(html)
     wanted = tuple((path or "").split())
     if path is not None:
         found = _without_notices(found, wanted)
@@ -145,7 +203,7 @@ def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                best = best_container(list(blocks(html)))
+                best = best_container(blocks(html))
                 if best:
                     rows.append((host, " ".join(best[0]), best[1]))
             yield pd.DataFrame(rows, columns=["host", "path", "weight"])

@@ -117,6 +117,29 @@ def test_whole_article_around_and_beside_its_body(spark):
     assert got[4] == "\n\n".join(["One.", "Two.", ("Half of it. " * 9).strip(), "Three.", "Four."])
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="content has-sidebar">%s</div>', '<div id="page-with-comments">%s</div>', "<form>%s</form>", '<div class="widget">%s</div>'],
+)
+@pytest.mark.parametrize("inner", ["<article>%s</article>", "<main>%s</main>", "<div>%s</div>"])
+def test_wrappers_with_boilerplate_names_keep_the_article(wrapper, inner):
+    # The page and its readers' comments are made up for the test.
+    prose = "Salt comes from the sea and from old seas under ground."
+    around = '<div class="ad">Buy!</div><section class="comments"><article class="comment"><p>' + "I disagree. " * 30 + "</p></article></section>"
+    page = wrapper % (inner % f'<h1>Salt</h1><p>{prose}</p><div class="ad">{prose[:20]}</div><p>{prose}</p>' + around)
+    assert pages.container_text(page, None) == f"Salt\n\n{prose}\n\n{prose}"
+
+
+def test_long_comments_and_lone_notices_are_no_article():
+    # Pages and comments are made up for the test.
+    comments = '<div id="comments"><article><p>' + "I disagree. " * 30 + "</p></article></div>"
+    assert pages.container_text(f"<article><p>Short.</p></article>{comments}", None) == "Short."
+    assert pages.container_text(f"<div><p>Short.</p></div><div class='replies'><p>{'No. ' * 90}</p></div>", None) == "Short."
+    assert pages.container_text(f"<div><p>Short.</p></div><div class='ad'>{'Buy! ' * 90}</div>", None) == "Short."
+    assert pages.container_text(f"<div><p>{'Long. ' * 9}</p></div>{comments}", None) == ("Long. " * 9).strip()
+    assert pages.container_text('<div class="cookies">We use cookies.</div><form>Name</form>', None) == ""
+
+
 # Vectors
 
 
