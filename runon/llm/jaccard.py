@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75  # least similarity
 #: Shingles are counted in this many cells, whatever the size of the corpus.
 CELLS, CHUNK = 1 << 20, 1 << 14
+#: Sets of at most this size may list too few elements for a partner that is one larger, so they need no look-up.
+SMALL = 4
 #: One number per global order.
 ORDERS = (1, 2, 3)
 #: Rounds that compare each document with one other before all remaining pairs are compared.
@@ -112,7 +114,8 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
                 own = _prefix_length(len(s))
                 tried = _first(s, popularity, ORDERS[0], own + own // 2)
                 tried = tried[popularity[tried & np.uint64(CELLS - 1)] == 0]
-                rows.append((doc, len(tried) - own, tried.view(np.int64)))
+                spare = len(tried) - own if len(s) > SMALL else -1
+                rows.append((doc, spare, tried.view(np.int64)))
         yield pd.DataFrame(rows, columns=["doc", "spare", "tokens"]).astype({"doc": "Int64"})
 
 

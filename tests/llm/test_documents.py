@@ -185,6 +185,9 @@ def test_components_equal_brute_force(spark):
     rows += [(len(rows) + k, f"{passage} {prose(300 + k, 100, 5000)}") for k in range(12)]
     quoting = f"{passage} {prose(96, 20, 5000)}"
     rows += [(900, quoting), (901, f"{quoting} {prose(95, 30, 5000)}")]
+    for k in range(8):  # 7 and 8 words, with three of four shingles in common
+        short = prose(400 + k, 8, 5000)
+        rows += [(910 + 2 * k, short), (911 + 2 * k, short.split(" ", 1)[1] if k % 2 else short.rsplit(" ", 1)[0])]
     rows += [(1000, "A b"), (1001, "a B"), (1002, "a b c"), (1003, None), (1004, " "), (1005, "a")]
     r.shuffle(rows)
     got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
