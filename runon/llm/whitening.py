@@ -193,7 +193,8 @@ def _whitened(rows: DataFrame, found: Whitening) -> DataFrame:
             for start in range(0, len(batch) if k else 0, ROWS_AT_ONCE):
                 part = batch[start : start + ROWS_AT_ONCE]
                 x = np.stack(part["x"].to_numpy())
-                yield pd.DataFrame({"vec_id": part["vec_id"].astype("Int64"), "deviation": _deviations(x, found), "w": list(found.whitened(x))})
+                ids = part["vec_id"].astype("Int64").array
+                yield pd.DataFrame({"vec_id": ids, "deviation": _deviations(x, found), "w": list(found.whitened(x))})
 
     projected = rows.mapInPandas(project, "vec_id long, deviation long, w array<double>")
     error = _identity_error(projected, k) if k else 0.0

@@ -25,22 +25,22 @@ def test_eigenvalues_and_their_numbers(values):
 
 def test_same_as_a_dense_solver(spark):
     r = np.random.default_rng(1)
-    v = r.normal(size=(300, 12)) * np.arange(1, 13) / 10
+    v = r.normal(size=(9000, 12)) * np.arange(1, 13) / 10
     rows = [(k, x.tolist(), "x") for k, x in enumerate(v)] + [(None, v[5].tolist(), "x"), (5, v[5].tolist(), "x")]
-    bad = [(900, None, ""), (901, [], ""), (902, [None] * 12, ""), (903, [float("inf")] + [0.0] * 11, "")]
-    other = [(1000 + k, r.normal(size=2).tolist(), "") for k in range(20)]  # another length is a table of its own
+    bad = [(90_000, None, ""), (90_001, [], ""), (90_002, [None] * 12, ""), (90_003, [float("inf")] + [0.0] * 11, "")]
+    other = [(100_000 + k, r.normal(size=2).tolist(), "") for k in range(20)]  # another length is a table of its own
     got = whitening.whiten(spark.createDataFrame(rows + bad + other, SCHEMA)).collect()
-    assert len(got) == 302 * 8 + 20 * 2
+    assert len(got) == 9002 * 8 + 20 * 2
     x = np.floor(1024 * np.array([row[1] for row in rows])) + 100_000
     centred = x - x.mean(axis=0)
     values, vectors = np.linalg.eigh(centred.T @ centred / len(x))
     for g in got:
-        if g.vec_id is None or g.vec_id >= 1000:
+        if g.vec_id is None or g.vec_id >= 100_000:
             continue
         want = centred[g.vec_id] @ vectors[:, -g.component] / values[-g.component] ** 0.5
         assert abs(abs(g.whitened) - abs(want)) < 1e-9
-        assert g.n == 302 and g.identity_error < 1e-9
-        assert g.deviation == sum(int(d) ** 2 for d in 302 * x[g.vec_id] - x.sum(axis=0))
+        assert g.n == 9002 and g.identity_error < 1e-9
+        assert g.deviation == sum(int(d) ** 2 for d in 9002 * x[g.vec_id] - x.sum(axis=0))
         assert abs(g.explained - values[-g.component] / values.sum()) < 1e-12
 
 
