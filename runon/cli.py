@@ -6,6 +6,11 @@
     python -m runon.cli tracks   --data STUDY --out OUT   # coverage and 5' bedGraph tracks per sample
     python -m runon.cli report   --data STUDY --out OUT   # results, MA table, summary, PCA
     python -m runon.cli reads    --data STUDY --out OUT   # trimmed reads, QC report, adapters, depleted reads
+    python -m runon.cli load     --data RAW --out STUDY   # study tables from FASTA, FASTQ, GTF, BED, CSV and SAM files
+    python -m runon.cli compare  --data COUNTS --out OUT  # tests of pairs of conditions, from wide count tables
+
+``report`` and ``compare`` take the samples to leave out (``--exclude A B``) and the conditions
+to compare (``--pair CASE CONTROL``, for ``compare`` several times; every pair by default).
 
 Without ``--local`` the session comes from the environment (spark-submit);
 ``--local N`` starts a local session with N cores.
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +77,15 @@ def tracks(spark: SparkSession, data: str, out: str) -> None:
     write_tracks(spark, data, os.path.join(out, "tracks"))
 
 
-def report(spark: SparkSession, data: str, out: str) -> None:
+def report(spark: SparkSession, data: str, out: str, exclude: Sequence[str] = (), pairs: Sequence[Sequence[str]] = ()) -> None:
     from runon.operators import model
-    from runon.plans.analysis import Analysis
+    from runon.plans.analysis import CASE, CONTROL, Analysis
     from runon.plans.study import Study
 
-    analysis = Analysis(Study(spark, data, share_counts=True))
+    if len(pairs) > 1:
+        raise ValueError("a report is about one pair of conditions")
+    case, control = pairs[0] if pairs else (CASE, CONTROL)
+    analysis = Analysis(Study(spark, data, share_counts=True), case, control, exclude=tuple(exclude))
     res = analysis.results()
     _write_table(res, os.path.join(out, "results"))
     _write_table(model.ma_table(res), os.path.join(out, "ma_table"))
@@ -104,23 +113,43 @@ def reads(spark: SparkSession, data: str, out: str) -> None:
     _write_table(report, os.path.join(out, "rrna_report"))
 
 
-STEPS = {"regions": regions, "counts": counts, "filter": filter_bodies, "tracks": tracks, "report": report, "reads": reads}
+def load(spark: SparkSession, data: str, out: str) -> None:
+    from runon.plans.load import load_study
+
+    _write_table(load_study(spark, data, out), os.path.join(out, "load_report.parquet"))
+
+
+def compare(spark: SparkSession, data: str, out: str, exclude: Sequence[str] = (), pairs: Sequence[Sequence[str]] = ()) -> None:
+    from runon.plans.contrasts import compare_count_files, write_contrasts
+
+    write_contrasts(compare_count_files(spark, data, exclude, list(map(tuple, pairs)) or None), out)
+
+
+STEPS = {
+    "regions": regions, "counts": counts, "filter": filter_bodies, "tracks": tracks, "report": report, "reads": reads,
+    "load": load, "compare": compare,
+}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="runon", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("step", choices=sorted(STEPS))
-    parser.add_argument("--data", required=True, help="folder of the study's Parquet tables")
+    parser.add_argument("--data", required=True, help="folder of the study's Parquet tables, or of the files to start from")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--local", type=int, default=None, help="run a local session with this many cores")
+    parser.add_argument("--exclude", nargs="+", metavar="SAMPLE", help="samples to leave out of report and compare")
+    parser.add_argument("--pair", nargs=2, action="append", metavar=("CASE", "CONTROL"), help="conditions to compare")
     args = parser.parse_args(argv)
+    chosen = {k: v for k, v in {"exclude": args.exclude, "pairs": args.pair}.items() if v}
+    if chosen and args.step not in ("report", "compare"):
+        parser.error("--exclude and --pair are for report and compare")
     if args.local:
         from runon.session import local_session
 
         spark = local_session(cores=args.local)
     else:
         spark = SparkSession.builder.appName(f"runon-{args.step}").getOrCreate()
-    STEPS[args.step](spark, args.data, args.out)
+    STEPS[args.step](spark, args.data, args.out, **chosen)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ filtering, Benjamini-Hochberg) are Spark aggregations and windows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,8 @@ def design_rows(design: DataFrame, control: str, batch: bool = False) -> DataFra
     Levels other than the reference (``control`` for condition, the first
     batch in byte order for batch) get one indicator column each, in byte
     order. ``design`` has ``sample, condition[, batch]``. Only the distinct
-    factor levels (a handful of names) reach the driver.
+    factor levels (a handful of names) reach the driver. A design whose effects
+    no number of genes could tell apart is an error.
     """
     cond_levels = sorted(r[0] for r in design.select("condition").distinct().collect() if r[0] is not None)
     if control not in cond_levels:
@@ -42,6 +43,10 @@ def design_rows(design: DataFrame, control: str, batch: bool = False) -> DataFra
     batch_levels = []
     if batch:
         batch_levels = sorted(r[0] for r in design.select("batch").distinct().collect() if r[0] is not None)[1:]
+    seen = design.select("condition", "batch").distinct().collect() if batch else []
+    rows = [[1, *(r["batch"] == b for b in batch_levels), *(r["condition"] == c for c in cond_levels)] for r in seen]
+    if rows and np.linalg.matrix_rank(np.array(rows, dtype=float)) < len(rows[0]):
+        raise ValueError("the samples cannot tell the effects of conditions and batches apart")
     cols = [F.lit(1)]
     cols += [F.when(F.col("batch") == b, 1).otherwise(0) for b in batch_levels]
     cols += [F.when(F.col("condition") == c, 1).otherwise(0) for c in cond_levels]
@@ -233,22 +238,26 @@ def trimmed_dispersion(normalised: np.ndarray, conditions: np.ndarray, least: fl
     return np.maximum((variance - mean) / np.maximum(mean, 1e-12) ** 2, least)
 
 
-def wald_batch(pdf: pd.DataFrame, coef: int, min_replicates: int, cooks_cutoff: float) -> pd.DataFrame:
-    """NB GLM fit at the final dispersion, Wald test of one coefficient, Cook's distances."""
+def wald_batch(pdf: pd.DataFrame, contrasts: np.ndarray, min_replicates: int, cooks_cutoff: float) -> pd.DataFrame:
+    """NB GLM fit at the final dispersion, Wald tests of its contrasts, Cook's distances.
+
+    Each row of ``contrasts`` weighs the coefficients. All are tested from one fit, through
+    the covariance of its coefficients; a gene has one row per contrast, numbered by ``contrast``.
+    """
     y, sf, x = _stack(pdf)
     m, p = x.shape
     alpha = pdf["dispersion"].to_numpy(dtype=float)
     n = len(y)
-    lfc = np.full(n, np.nan)
-    se = np.full(n, np.nan)
+    lfc = np.full((n, len(contrasts)), np.nan)
+    se = np.full((n, len(contrasts)), np.nan)
     max_cooks = np.full(n, np.nan)
     fit = np.isfinite(alpha) & (y.sum(axis=1) > 0)
     if fit.any():
         yf = y[fit]
         beta, mu, w, xtwx = fit_glm(yf, sf, x, alpha[fit])
         cov = np.linalg.inv(xtwx)
-        lfc[fit] = beta[:, coef] / math.log(2)
-        se[fit] = np.sqrt(np.maximum(cov[:, coef, coef], 0)) / math.log(2)
+        lfc[fit] = beta @ contrasts.T / math.log(2)
+        se[fit] = np.sqrt(np.maximum(np.einsum("kp,gpq,kq->gk", contrasts, cov, contrasts), 0)) / math.log(2)
         # Cook's distance with a dispersion that an outlier cannot inflate.
         robust = trimmed_dispersion(yf / sf, np.asarray(pdf["conditions"].iloc[0]))
         h = np.einsum("gm,mp,gpq,mq->gm", w, x, cov, x)
@@ -263,15 +272,17 @@ def wald_batch(pdf: pd.DataFrame, coef: int, min_replicates: int, cooks_cutoff:
     stat = lfc / se
     pvalue = normal_two_sided_p(stat)
     cooks_outlier = np.nan_to_num(max_cooks, nan=-np.inf) > cooks_cutoff
+    k = len(contrasts)
     return pd.DataFrame(
         {
-            "gene_id": pdf["gene_id"].to_numpy(),
-            "log2_fold_change": lfc,
-            "lfc_se": se,
-            "stat": stat,
-            "pvalue_raw": pvalue,
-            "max_cooks": max_cooks,
-            "cooks_outlier": cooks_outlier,
+            "gene_id": np.repeat(pdf["gene_id"].to_numpy(), k),
+            "contrast": np.tile(np.arange(k, dtype=np.int32), n),
+            "log2_fold_change": lfc.ravel(),
+            "lfc_se": se.ravel(),
+            "stat": stat.ravel(),
+            "pvalue_raw": pvalue.ravel(),
+            "max_cooks": np.repeat(max_cooks, k),
+            "cooks_outlier": np.repeat(cooks_outlier, k),
         }
     )
 
@@ -399,33 +410,35 @@ def estimate_dispersions(model: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def wald_test(dispersions: DataFrame, coef_name: str, min_replicates: int = 3, cooks_quantile: float = 0.99) -> DataFrame:
-    """Per-gene NB fit at the final dispersion and Wald test of one design coefficient.
+    """Per-gene NB fit at the final dispersion and Wald test of one design coefficient (see ``wald_tests``)."""
+    names = list(dispersions.select("coef_names").first()[0])
+    if coef_name not in names:
+        raise ValueError(f"coefficient {coef_name!r} not in design {names}")
+    return wald_tests(dispersions, [{coef_name: 1.0}], min_replicates, cooks_quantile).drop("contrast")
 
-    ``pvalue`` is nulled for genes whose largest Cook's distance (over
-    samples of conditions with at least ``min_replicates`` replicates)
-    exceeds the ``cooks_quantile`` of F(p, m - p).
+
+def wald_tests(
+    dispersions: DataFrame, contrasts: list[dict[str, float]], min_replicates: int = 3, cooks_quantile: float = 0.99
+) -> DataFrame:
+    """Wald tests of several contrasts from one fit per gene; ``contrast`` is the place in the list.
+
+    A contrast weighs coefficients by name. ``pvalue`` is nulled for genes whose
+    largest Cook's distance (over samples of conditions with at least
+    ``min_replicates`` replicates) exceeds the ``cooks_quantile`` of F(p, m - p).
     """
     first = dispersions.select("coef_names", F.size("samples").alias("m")).first()
     names = list(first["coef_names"])
-    if coef_name not in names:
-        raise ValueError(f"coefficient {coef_name!r} not in design {names}")
     m, p = first["m"], len(names)
     if m <= p:
         raise ValueError("the design needs more samples than coefficients")
-    cutoff = f_quantile(cooks_quantile, p, m - p)
-    schema = T.StructType(
-        [
-            T.StructField("gene_id", T.StringType()),
-            T.StructField("log2_fold_change", T.DoubleType()),
-            T.StructField("lfc_se", T.DoubleType()),
-            T.StructField("stat", T.DoubleType()),
-            T.StructField("pvalue_raw", T.DoubleType()),
-            T.StructField("max_cooks", T.DoubleType()),
-            T.StructField("cooks_outlier", T.BooleanType()),
-        ]
+    weights = np.array([[c.get(name, 0.0) for name in names] for c in contrasts])
+    schema = (
+        "gene_id string, contrast int, log2_fold_change double, lfc_se double, stat double, "
+        "pvalue_raw double, max_cooks double, cooks_outlier boolean"
     )
+    cutoff = f_quantile(cooks_quantile, p, m - p)
     tested = dispersions.mapInPandas(
-        _batches(wald_batch, coef=names.index(coef_name), min_replicates=min_replicates, cooks_cutoff=cutoff), schema
+        _batches(wald_batch, contrasts=weights, min_replicates=min_replicates, cooks_cutoff=cutoff), schema
     )
     out = dispersions.select("gene_id", "base_mean", "dispersion").join(tested, "gene_id")
     return materialize(out.withColumn("pvalue", F.when(~F.col("cooks_outlier"), F.col("pvalue_raw"))))
@@ -490,10 +503,14 @@ def vst(normalized: DataFrame, a0: float, a1: float) -> DataFrame:
     return normalized.withColumn("vst", F.log2(inner / (4 * F.lit(a0))))
 
 
-def ma_table(results: DataFrame, cutoff: float = 6.0, alpha: float = 0.05) -> DataFrame:
-    """MA-plot rows: log10 mean, clamped LFC, colour by significance, shape by clamping."""
+def ma_table(results: DataFrame, cutoff: float = 6.0, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """MA-plot rows: log10 mean, clamped LFC, colour by significance, shape by clamping.
+
+    ``by`` names further columns of the results to keep, such as the compared conditions.
+    """
     lfc = F.col("log2_fold_change")
     return results.select(
+        *by,
         "gene_id",
         "base_mean",
         "log2_fold_change",
@@ -505,10 +522,10 @@ def ma_table(results: DataFrame, cutoff: float = 6.0, alpha: float = 0.05) -> Da
     )
 
 
-def regulation_summary(results: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Significant genes up and down, and their ratio."""
+def regulation_summary(results: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    """Significant genes up and down, and their ratio; one row, or one for each value of the columns ``by``."""
     sig = F.col("padj").isNotNull() & (F.col("padj") < alpha)
-    agg = results.agg(
+    agg = results.groupBy(*by).agg(
         F.count_if(F.col("padj").isNotNull()).alias("n_tested"),
         F.count_if(sig & (F.col("log2_fold_change") > 0)).alias("n_up"),
         F.count_if(sig & (F.col("log2_fold_change") < 0)).alias("n_down"),

@@ -39,15 +39,29 @@ def expressed_long_genes(long_end_counts: DataFrame, cutoffs: DataFrame, rule: s
 
 
 def size_factors(long_end_counts: DataFrame, expressed: DataFrame, samples: Column) -> DataFrame:
-    """Each sample's total over expressed long-gene ends divided by the mean total (not median-of-ratios)."""
-    kept = long_end_counts.join(expressed.select(*LONG_END_KEYS).distinct(), LONG_END_KEYS, "left_semi")
-    totals = kept.groupBy("sample").agg(F.sum("count").alias("total"))
+    """``(sample, total, size_factor, basis, model_factor)``: scale of each sample, from reads in long-gene ends.
+
+    ``size_factor`` is the sample's total over the expressed ends divided by the mean total (not
+    median-of-ratios), null if no end is expressed. ``model_factor`` is the factor that tests use:
+    the same, or else the total over all long-gene ends divided by its mean, null if there are no
+    reads at all. ``basis`` says which: 'expressed', 'all_long_ends' or null.
+    """
+    kept = expressed.select(*LONG_END_KEYS, F.lit(True).alias("_kept")).distinct()
+    marked = long_end_counts.join(kept, LONG_END_KEYS, "left")
+    totals = marked.groupBy("sample").agg(F.sum(F.when(F.col("_kept"), F.col("count"))).alias("total"), F.sum("count").alias("_all"))
     every = long_end_counts.sparkSession.range(1).select(F.explode(samples).alias("sample"))
-    totals = every.join(totals, "sample", "left").select(
-        "sample", F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total")
+    totals = every.join(totals, "sample", "left").fillna(0, ["total", "_all"])
+    means = totals.agg(F.struct(F.avg("total").alias("total"), F.avg("_all").alias("all"))).scalar()
+    strict = F.try_divide(F.col("total").cast("double"), means["total"])
+    every_end = F.try_divide(F.col("_all").cast("double"), means["all"])
+    basis = F.when(strict.isNotNull(), "expressed").when(every_end.isNotNull(), "all_long_ends")
+    return totals.select(
+        "sample",
+        F.col("total").cast("long"),
+        strict.alias("size_factor"),
+        basis.alias("basis"),
+        F.coalesce(strict, every_end).alias("model_factor"),
     )
-    mean_total = totals.agg(F.avg("total")).scalar()
-    return totals.withColumn("size_factor", F.try_divide(F.col("total").cast("double"), mean_total))
 
 
 def normalize_counts(counts: DataFrame, factors: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runon.operators import model, normalise, samples
@@ -23,37 +26,40 @@ def derive_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Analysis:
-    """Counts to test results for one case-control contrast."""
+    """Counts to test results, for one case-control contrast or for several of one fit.
+
+    Counts, design and normalisation come from the study unless given. Samples without a
+    positive factor have no reads to scale by and take no part.
+    """
 
     def __init__(
         self,
-        study: Study,
+        study: Study | None = None,
         case: str = CASE,
         control: str = CONTROL,
         counts: DataFrame | None = None,
         design: DataFrame | None = None,
         batch: bool = False,
         exclude: tuple[str, ...] = (),
+        norm: Normalisation | None = None,
     ):
-        self.study = study
         self.case = case
         self.control = control
         self.batch = batch
-        self.norm = Normalisation(study, exclude=exclude)
+        self.norm = norm or Normalisation.of_study(study, exclude=exclude)
         self.factors = model.materialize(self.norm.model_factors())
         if counts is None:
             counts = Selection(study).filtered_counts()
-        if exclude:
-            counts = counts.filter(~F.col("sample").isin(*exclude))
-        self.counts = counts
-        self.design = design if design is not None else samples.derive_design(study.alignments)
-        if exclude:
-            self.design = self.design.filter(~F.col("sample").isin(*exclude))
+        if design is None:
+            design = samples.derive_design(study.alignments)
+        scaled = F.broadcast(self.factors.select("sample"))  # excluded samples have no factor either
+        self.counts = counts.join(scaled, "sample", "left_semi")
+        self.design = design.join(scaled, "sample", "left_semi")
 
     def model_table(self, strict_factors: bool = False) -> DataFrame:
         """The per-gene model table; ``strict_factors`` uses the size factors as defined
         (null when no long-gene end is expressed) instead of the fitting fallback."""
-        factors = self.norm.size_factors if strict_factors else self.factors
+        factors = self.norm.size_factors.select("sample", "size_factor") if strict_factors else self.factors
         return model.model_table(self.counts, factors, self.design, self.control, self.batch)
 
     def dispersions(self):
@@ -71,6 +77,26 @@ class Analysis:
             self._results = model.materialize(adjusted.select(*RESULT_COLUMNS))
         return self._results
 
+    def conditions(self) -> list[str]:
+        return sorted(r[0] for r in self.design.select("condition").distinct().collect())
+
+    def compared(self, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+        """Results of every ``(case, control)`` pair of conditions, all tested from one fit.
+
+        ``padj`` is adjusted within each pair.
+        """
+        absent = {c for pair in pairs for c in pair} - set(self.conditions())
+        if absent:
+            raise ValueError(f"no sample has the condition {', '.join(sorted(absent))}")
+        weights = [{f"condition_{case}": 1.0, f"condition_{control}": -1.0} for case, control in pairs]
+        tested = model.wald_tests(self.dispersions()[0], weights)  # the reference level has no coefficient
+        results = []
+        for k, (case, control) in enumerate(pairs):
+            adjusted, _ = model.adjust_pvalues(tested.where(F.col("contrast") == k))
+            named = F.lit(case).alias("case_condition"), F.lit(control).alias("control_condition")
+            results.append(adjusted.select(*named, *RESULT_COLUMNS))
+        return model.materialize(reduce(DataFrame.union, results))
+
     def stabilised(self) -> DataFrame:
         """Variance-stabilised normalised counts under an intercept-only trend (blind to the design)."""
         blind_design = self.design.withColumn("condition", F.lit("all"))
@@ -144,18 +170,21 @@ def regulation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.regulation_summary(Analysis(Study(spark, data_dir, share_counts=True)).results())
 
 
-def batch_design_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test under ~batch + condition, with each sample's batch given by its study.
+def batch_design_test(spark: SparkSession, data_dir: str, batches: DataFrame | None = None) -> DataFrame:
+    """The test under ~batch + condition.
 
-    The caller's batch is the study a sample was sequenced in, taken from the
-    run table through the sample accession at the start of the sample name.
+    ``batches`` names each sample's batch: ``(sample, batch)``. By default it is the study in
+    which the sample was sequenced: that of the first run-table line with the accession at the
+    start of the sample's name. Samples without a batch share one. A design whose batches and
+    conditions cannot be told apart is an error.
     """
     study = Study(spark, data_dir, share_counts=True)
     design = samples.derive_design(study.alignments).drop("batch")
-    runs = study.table("run_table").select("sample_accession", "study").distinct()
-    acc = F.regexp_extract("sample", r"^([A-Za-z]+[0-9]+)_", 1)
-    design = design.withColumn("sample_accession", acc).join(runs, "sample_accession", "left")
-    design = design.select("sample", "condition", F.coalesce(F.col("study"), F.lit("unknown")).alias("batch"))
+    if batches is None:
+        first = F.row_number().over(Window.partitionBy("sample_accession").orderBy("row_order"))
+        runs = study.table("run_table").withColumn("line", first).where("line = 1").select("sample_accession", F.col("study").alias("batch"))
+        batches = design.select("sample", F.substring_index("sample", "_", 1).alias("sample_accession")).join(runs, "sample_accession")
+    design = design.join(batches.select("sample", "batch").dropDuplicates(["sample"]), "sample", "left").fillna("none", ["batch"])
     return Analysis(study, design=design, batch=True).results()
 
 

@@ -5,7 +5,7 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runon.operators import counting, intervals, normalise, selection
@@ -162,69 +162,50 @@ def filter_gene_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Normalisation:
-    """Background cutoffs, expressed long-gene ends and size factors of one study."""
+    """Background cutoffs, expressed long-gene ends and size factors from counts of deserts and long-gene ends.
 
-    def __init__(self, study: Study, rule: str = "all", exclude: tuple[str, ...] = ()):
-        self.study = study
-        samples = study.samples
-        deserts = study.count("deserts")
-        longs = study.count("long_gene_ends")
+    ``samples`` is an array column of the sample names.
+    """
+
+    def __init__(self, deserts: DataFrame, long_ends: DataFrame, samples: Column, rule: str = "all", exclude: tuple[str, ...] = ()):
         if exclude:
             keep = ~F.col("sample").isin(*exclude)
-            deserts = deserts.filter(keep)
-            longs = longs.filter(keep)
+            deserts, long_ends = deserts.filter(keep), long_ends.filter(keep)
             samples = F.filter(samples, lambda s: ~s.isin(*exclude))
-        self.samples = samples
-        self.desert_counts = deserts
-        self.long_end_counts = longs
         self.cutoffs = normalise.background_cutoff(deserts, samples)
-        self.expressed = normalise.expressed_long_genes(longs, self.cutoffs, rule)
-        self.size_factors = normalise.size_factors(longs, self.expressed, samples)
+        self.expressed = normalise.expressed_long_genes(long_ends, self.cutoffs, rule)
+        self.size_factors = normalise.size_factors(long_ends, self.expressed, samples)
+
+    @classmethod
+    def of_study(cls, study: Study, rule: str = "all", exclude: tuple[str, ...] = ()) -> Normalisation:
+        return cls(study.count("deserts"), study.count("long_gene_ends"), study.samples, rule, exclude)
 
     def model_factors(self) -> DataFrame:
-        """Size factors for model fitting, with the basis they come from.
-
-        When no long-gene end is above background in every sample the strict
-        factors are null; the model then uses totals over all long-gene ends
-        ('all_long_ends'), and 1.0 when even those are zero ('unit').
-        """
-        strict = self.size_factors.select("sample", F.col("size_factor").alias("_strict"))
-        every = self.long_end_counts.groupBy("sample").agg(F.sum("count").alias("_t"))
-        mean_t = every.agg(F.avg("_t")).scalar()
-        relaxed = every.select("sample", F.try_divide(F.col("_t").cast("double"), mean_t).alias("_relaxed"))
-        joined = strict.join(relaxed, "sample", "left")
-        all_strict = joined.agg(F.bool_and(F.coalesce(F.col("_strict") > 0, F.lit(False)))).scalar()
-        all_relaxed = joined.agg(F.bool_and(F.coalesce(F.col("_relaxed") > 0, F.lit(False)))).scalar()
-        return joined.select(
-            "sample",
-            F.when(all_strict, F.col("_strict")).when(all_relaxed, F.col("_relaxed")).otherwise(F.lit(1.0)).alias("size_factor"),
-            F.when(all_strict, F.lit("expressed_long_ends"))
-            .when(all_relaxed, F.lit("all_long_ends"))
-            .otherwise(F.lit("unit"))
-            .alias("basis"),
-        )
+        """``(sample, size_factor, basis)`` as the tests use them; samples without a positive factor are left out."""
+        factors = self.size_factors.where("model_factor > 0")
+        return factors.select("sample", F.col("model_factor").alias("size_factor"), "basis")
 
 
 def background_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten times the mean per-base desert density, per sample."""
-    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).cutoffs
+    return Normalisation.of_study(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).cutoffs
 
 
 def expressed_long_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-gene ends denser than the background cutoff in every sample."""
-    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).expressed
+    return Normalisation.of_study(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).expressed
 
 
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sample totals over expressed long-gene ends divided by their mean."""
-    return Normalisation(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).size_factors
+    """Per-sample totals over expressed long-gene ends divided by their mean, and the factors that the tests use."""
+    return Normalisation.of_study(Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))).size_factors
 
 
 def normalize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered body counts divided by size factors, with each gene's mean and variance."""
     study = Study(spark, data_dir, share_counts=True)
     counts = Selection(study).filtered_counts()
-    return normalise.normalize_counts(counts, Normalisation(study).size_factors)
+    return normalise.normalize_counts(counts, Normalisation.of_study(study).size_factors)
 
 
 def exclude_samples(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ()) -> DataFrame:

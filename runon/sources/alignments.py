@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runon.functions.columns import (
@@ -17,34 +19,28 @@ from runon.functions.columns import (
     sam_mate,
     tag_int,
 )
+from runon.sources.lines import line_problem, text_lines
 
-SAM_COLUMNS = ("qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen")
-
-
-def read_sam(spark: SparkSession, path: str, sample: str | None = None) -> DataFrame:
-    """Read SAM text (header lines skipped) into the alignments table layout.
+def read_sam(spark: SparkSession, path: str, names: str = "*.{sam,sam.gz}") -> DataFrame:
+    """SAM records of all files below a folder; a file's base name is its sample.
 
-    The sample is the file's base name without extension unless given.
+    Header lines are skipped. Lines with fewer than eleven fields or without whole
+    numbers where they belong come back with a ``problem``.
     """
-    lines = spark.read.text(path).filter(~F.col("value").startswith("@"))
-    fields = F.split(F.col("value"), "\t")
-    sample_col = (
-        F.lit(sample)
-        if sample is not None
-        else F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.sam)?$", 1)
+    lines = text_lines(spark, path, names).where(~F.startswith("value", F.lit("@")) & (F.col("value") != ""))
+    fields = F.split("value", "\t")
+    text = {name: F.get(fields, F.lit(k)) for k, name in ((0, "qname"), (2, "rname"), (5, "cigar"), (6, "rnext"))}
+    kinds = {"flag": (1, "int"), "pos": (3, "long"), "mapq": (4, "int"), "pnext": (7, "long"), "tlen": (8, "long")}
+    number = {name: F.get(fields, F.lit(k)).try_cast(kind) for name, (k, kind) in kinds.items()}
+    problem = F.when(F.size(fields) < 11, line_problem("fewer than eleven fields")).when(
+        reduce(Column.__or__, (n.isNull() for n in number.values())), line_problem("not a number where one belongs")
     )
+    order = ("qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen")
     return lines.select(
-        sample_col.alias("sample"),
-        fields[0].alias("qname"),
-        fields[1].cast("int").alias("flag"),
-        fields[2].alias("rname"),
-        fields[3].cast("long").alias("pos"),
-        fields[4].cast("int").alias("mapq"),
-        fields[5].alias("cigar"),
-        fields[6].alias("rnext"),
-        fields[7].cast("long").alias("pnext"),
-        fields[8].cast("long").alias("tlen"),
+        F.regexp_extract("file", r"([^/]+?)\.sam(\.gz)?$", 1).alias("sample"),
+        *((text | number)[name].alias(name) for name in order),
         F.array_join(F.slice(fields, 12, F.greatest(F.size(fields) - 11, F.lit(0))), "\t").alias("tags"),
+        problem.alias("problem"),
     )
 
 

@@ -4,30 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-GTF_SCHEMA = T.StructType(
-    [
-        T.StructField("seqname", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("end", T.LongType()),
-        T.StructField("score", T.StringType()),
-        T.StructField("strand", T.StringType()),
-        T.StructField("frame", T.StringType()),
-        T.StructField("attributes", T.StringType()),
-    ]
-)
+from runon.sources.lines import line_problem, text_lines
 
 # One `key value;` item: the key is the first word, the value is either a
 # quoted string (which may hold ';') or bare text up to the next ';'.
 _ITEM = r'([^\s;]+)\s+("[^"]*"|[^;]*?)\s*(?:;|$)'
 
 
-def read_gtf(spark: SparkSession, path: str) -> DataFrame:
-    """Read GTF text with a fixed schema, skipping '#' comment lines."""
-    return spark.read.csv(path, sep="\t", comment="#", quote="", schema=GTF_SCHEMA, header=False)
+def read_gtf(spark: SparkSession, path: str, names: str = "*.{gtf,gtf.gz}") -> DataFrame:
+    """GTF lines as text and 1-based positions, with a ``problem`` where a line has not nine fields or no positions."""
+    lines = text_lines(spark, path, names).where(~F.startswith("value", F.lit("#")) & (F.trim("value") != ""))
+    fields = F.split("value", "\t")
+    start, end = (F.get(fields, F.lit(k)).try_cast("long") for k in (3, 4))
+    text = {k: F.get(fields, F.lit(k)) for k in (0, 1, 2, 5, 6, 7, 8)}
+    problem = F.when(F.size(fields) != 9, line_problem("not nine fields")).when(
+        start.isNull() | end.isNull() | (start < 1) | (end < start), line_problem("no valid positions")
+    )
+    return lines.select(
+        "file",
+        text[0].alias("seqname"), text[1].alias("source"), text[2].alias("feature"),
+        start.alias("start"), end.alias("end"),
+        text[5].alias("score"), text[6].alias("strand"), text[7].alias("frame"), text[8].alias("attributes"),
+        problem.alias("problem"),
+    )
 
 
 def attribute(attributes: Column | str, key: str) -> Column:

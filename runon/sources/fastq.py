@@ -2,66 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runon.operators.intervals import at_most_rows
-
-FASTQ_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("record_no", T.LongType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("seq", T.StringType()),
-        T.StructField("qual", T.StringType()),
-    ]
-)
-
-
-def read_fastq(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read (gzipped) FASTQ files into ``path, record_no, header, seq, qual``.
-
-    Gzip cannot be split and a quality line may begin with '@', so each file
-    is streamed by one task that groups lines by four; files are spread over
-    tasks and the result is a distributed table.
+from runon.sources.lines import text_lines
+
+#: Records of a plain file that one task puts together.
+RECORDS_AT_ONCE = 1_000_000
+_RECORD = "path string, record_no long, header string, seq string, qual string, problem string"
+
+
+def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Group lines, in file order, by four. ``part`` numbers a file's runs of RECORDS_AT_ONCE records."""
+    of, n, held = None, 0, []
+    for batch in batches:
+        for key, lines in batch.groupby(["file", "part"], sort=False)["value"]:
+            if key != of:
+                if any(held):
+                    yield _incomplete(of[0], n, held)
+                of, n, held = key, key[1] * RECORDS_AT_ONCE, []
+            held += lines.tolist()
+            k = len(held) // 4
+            full = pd.DataFrame({"path": key[0], "record_no": range(n, n + k), "header": held[0 : 4 * k : 4], "seq": held[1 : 4 * k : 4]})
+            full["qual"], plus = held[3 : 4 * k : 4], pd.Series(held[2 : 4 * k : 4], dtype=str)
+            wrong = ~(full["header"].astype(str).str.startswith("@") & plus.str.startswith("+"))
+            full["problem"] = ("record " + full["record_no"].astype(str) + " doesn't begin with @ or lacks its +").where(wrong, None)
+            yield full
+            n, held = n + k, held[4 * k :]
+    if any(held):
+        yield _incomplete(of[0], n, held)
+
+
+def _incomplete(path: str, n: int, lines: list[str]) -> pd.DataFrame:
+    header, seq = [*lines, None][:2]
+    return pd.DataFrame([(path, n, header, seq, None, f"record {n} is incomplete")], columns=["path", "record_no", "header", "seq", "qual", "problem"])
+
+
+def read_fastq(spark: SparkSession, path: str, names: str = "*.{fastq,fq,fastq.gz,fq.gz}") -> DataFrame:
+    """``(path, record_no, header, seq, qual, problem)`` of all files below a folder.
+
+    A quality line may begin with '@', so records are told apart by counting lines. Gzipped
+    files cannot be split: one task reads each, in order. Plain files are read in blocks; a
+    line's number is its place in the block plus the lines of the blocks before, and
+    lines then meet in runs of a million records. Records without '@' or '+' and a last one
+    that is cut off come back with a ``problem``; qualities are not judged here.
     """
-
-    def parse(rows):
-        import gzip
-
-        import pandas as pd
-
-        for path in rows:
-            opener = gzip.open if path.endswith(".gz") else open
-            out = {"path": [], "record_no": [], "header": [], "seq": [], "qual": []}
-            with opener(path, "rt") as fh:
-                n = 0
-                while True:
-                    header = fh.readline()
-                    if not header:
-                        break
-                    seq = fh.readline().rstrip("\n")
-                    fh.readline()
-                    qual = fh.readline().rstrip("\n")
-                    out["path"].append(path)
-                    out["record_no"].append(n)
-                    out["header"].append(header.rstrip("\n"))
-                    out["seq"].append(seq)
-                    out["qual"].append(qual)
-                    n += 1
-                    if len(out["path"]) >= 50_000:
-                        yield pd.DataFrame(out)
-                        out = {k: [] for k in out}
-            if out["path"]:
-                yield pd.DataFrame(out)
-
-    def per_partition(batches):
-        for pdf in batches:
-            yield from parse(pdf["path"].tolist())
-
-    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
-    return files.mapInPandas(per_partition, FASTQ_SCHEMA)
+    lines = text_lines(spark, path, names)
+    packed = F.col("file").endswith(".gz")
+    whole = lines.where(packed).select("file", F.lit(0).cast("long").alias("part"), "value")
+    plain = lines.where(~packed).withColumn("id", F.monotonically_increasing_id())
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = plain.groupBy("file", "block").agg(F.min("id").alias("low"), F.count("*").alias("n"))
+    blocks = blocks.select("file", "block", "low", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    numbered = plain.join(blocks, ["file", "block"]).withColumn("line", F.col("first") + F.col("id") - F.col("low"))
+    numbered = numbered.withColumn("part", F.floor(F.col("line") / (4 * RECORDS_AT_ONCE)))
+    ordered = numbered.repartition("file", "part").sortWithinPartitions("file", "line").select("file", "part", "value")
+    return whole.mapInPandas(_records, _RECORD).union(ordered.mapInPandas(_records, _RECORD))
 
 
 def run_of_path(path: Column) -> Column:

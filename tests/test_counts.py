@@ -42,7 +42,7 @@ def test_second_strand_library_gives_the_same_bodies(spark, data_root, tmp_path)
     for folder in (source, tmp_path):
         study = Study(spark, str(folder), share_counts=True)
         bodies = jobs.Selection(study).filtered_counts().select("gene_id", "start", "sample", "count").collect()
-        factors = jobs.Normalisation(study).model_factors().select("sample", "size_factor", "basis").collect()
+        factors = jobs.Normalisation.of_study(study).model_factors().select("sample", "size_factor", "basis").collect()
         results.append((study.library_type, sorted(map(tuple, bodies)), sorted(map(tuple, factors))))
     assert [r[0] for r in results] == ["fr-firststrand", "fr-secondstrand"]
     assert results[0][1:] == results[1][1:] and results[0][1]
