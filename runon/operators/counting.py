@@ -66,9 +66,9 @@ def count_overlaps(
     reads = records.select(
         "sample", "chrom", F.col("start").alias("_qs"), F.col("end").alias("_qe"), F.col("strand").alias("_qstrand")
     )
-    pairs = overlap_join(reads, intervals, ("_qs", "_qe"), ("_rs", "_re"))
+    pairs = overlap_join(reads, intervals, ("_qs", "_qe"), ("_rs", "_re"), weight="_n")
     pairs = pairs.filter((F.col("_want") == ANY_STRAND) | (F.col("_want") == F.col("_qstrand")))
-    counts = pairs.groupBy("chrom", "_rs", "_re", "_want", "sample").agg(F.count(F.lit(1)).alias("count"))
+    counts = pairs.groupBy("chrom", "_rs", "_re", "_want", "sample").agg(F.sum("_n").alias("count"))
     grid = keyed.withColumn("sample", F.explode(samples)).withColumn("_rs", F.col("start")).withColumn(
         "_re", F.col("end")
     )

@@ -9,46 +9,51 @@ of a sample.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runon.operators.intervals import at_most_rows, overlap_join
+from runon.operators.intervals import BROADCAST_MAX_ROWS, at_most_rows, merge_intervals
 from runon.session import reuse
 
 TILE = 1_000_000
+#: Bases per bin of the list that masked regions are looked up in.
+MASK_BIN = 65_536
 
 
-def depth_runs(intervals: DataFrame, tile: int = TILE) -> DataFrame:
-    """Maximal runs of equal non-zero depth per sample and chromosome.
+def depth_runs(intervals: DataFrame, tile: int = TILE, by: Sequence[str] = ("sample",)) -> DataFrame:
+    """Maximal runs of equal non-zero depth per track and chromosome.
 
     ``intervals``: ``sample, chrom, start, end`` (one row per covering record;
-    repeats count). Output: ``sample, chrom, start, end, depth``.
+    repeats count). Output: ``sample, chrom, start, end, depth``. ``by`` names the
+    columns that tell tracks apart, if not the sample alone.
     """
     iv = intervals.filter(F.col("end") > F.col("start"))
-    events = iv.select("sample", "chrom", F.col("start").alias("pos"), F.lit(1).alias("d")).unionByName(
-        iv.select("sample", "chrom", F.col("end").alias("pos"), F.lit(-1).alias("d"))
+    events = iv.select(*by, "chrom", F.col("start").alias("pos"), F.lit(1).alias("d")).unionByName(
+        iv.select(*by, "chrom", F.col("end").alias("pos"), F.lit(-1).alias("d"))
     )
     deltas = (
-        events.groupBy("sample", "chrom", "pos")
+        events.groupBy(*by, "chrom", "pos")
         .agg(F.sum("d").alias("delta"))
         .filter(F.col("delta") != 0)
         .withColumn("tile", F.floor(F.col("pos") / tile).cast("long"))
     )
-    tiles = deltas.groupBy("sample", "chrom", "tile").agg(
+    tiles = deltas.groupBy(*by, "chrom", "tile").agg(
         F.sum("delta").alias("_tsum"), F.min("pos").alias("_tfirst")
     )
-    wt = Window.partitionBy("sample", "chrom").orderBy("tile")
+    wt = Window.partitionBy(*by, "chrom").orderBy("tile")
     tiles = tiles.select(
-        "sample",
+        *by,
         "chrom",
         "tile",
         F.coalesce(F.sum("_tsum").over(wt.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lead("_tfirst").over(wt).alias("_next_first"),
     )
-    w = Window.partitionBy("sample", "chrom", "tile").orderBy("pos")
-    joined = deltas.join(tiles, ["sample", "chrom", "tile"])
+    w = Window.partitionBy(*by, "chrom", "tile").orderBy("pos")
+    joined = deltas.join(tiles, [*by, "chrom", "tile"])
     runs = joined.select(
-        "sample",
+        *by,
         "chrom",
         F.col("pos").alias("start"),
         F.coalesce(F.lead("pos").over(w), F.col("_next_first")).alias("end"),
@@ -60,23 +65,22 @@ def depth_runs(intervals: DataFrame, tile: int = TILE) -> DataFrame:
 def exclude_overlapping(records: DataFrame, mask: DataFrame) -> DataFrame:
     """Records (``chrom, start, end``...) that share no base with any ``mask`` interval.
 
-    The decision depends only on a record's interval, so the overlapping
-    distinct intervals are found with the binned overlap join and removed
-    with an anti join; repeated records stay repeated.
+    Merged, the mask is a sorted list of apart intervals, and a record can only touch the first
+    one that ends after the record's start. So each interval is listed in the bins from the end of
+    the one before to its own end, and a record looks in the bin of its start alone: one pass
+    over the records, without a shuffle while the list, about a row per bin of the genome, is small.
     """
-    m = mask.select("chrom", F.col("start").alias("_ms"), F.col("end").alias("_me"))
-    hits = (
-        overlap_join(records.select("chrom", "start", "end"), m, ("start", "end"), ("_ms", "_me"))
-        .select("chrom", "start", "end")
-        .distinct()
-    )
-    hits = reuse(hits)
-    if at_most_rows(hits, 5_000_000):
-        hits = F.broadcast(hits)
-    return records.join(hits, ["chrom", "start", "end"], "left_anti")
+    before = F.lag("end", 1, -1).over(Window.partitionBy("chrom").orderBy("start"))
+    merged = merge_intervals(mask.where(F.col("end") > F.col("start"))).withColumn("before", before)
+    bins = F.sequence(F.floor(F.col("before") / MASK_BIN), F.floor((F.col("end") - 1) / MASK_BIN))
+    listed = reuse(merged.select(F.col("chrom").alias("_mc"), F.col("start").alias("_ms"), F.col("end").alias("_me"), F.explode(bins).alias("_mb")))
+    listed = F.broadcast(listed) if at_most_rows(listed, BROADCAST_MAX_ROWS) else listed
+    first = (F.col("chrom") == F.col("_mc")) & (F.floor(F.col("start") / MASK_BIN) == F.col("_mb"))
+    touches = (F.col("_ms") < F.col("end")) & (F.col("start") < F.col("_me")) & (F.col("start") < F.col("end"))
+    return records.join(listed, first & touches, "left_anti")
 
 
 def five_prime_marks(records: DataFrame) -> DataFrame:
     """The 5' base of each record as a 1-base interval: start on '+', end - 1 on '-'."""
     base = F.when(F.col("strand") == "-", F.col("end") - 1).otherwise(F.col("start"))
-    return records.select("sample", "chrom", base.alias("start"), (base + 1).alias("end"))
+    return records.withColumns({"start": base, "end": base + 1})

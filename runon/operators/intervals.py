@@ -21,8 +21,9 @@ DEFAULT_BIN = 16384
 # Largest number of binned rows of the region side that is broadcast to every
 # task of an overlap join; larger region sets use a shuffled join instead.
 BROADCAST_MAX_ROWS = 2_000_000
-# Salt buckets per (chrom, bin) key when the region side must be shuffled.
-SALTS = 16
+# Distinct rows of one (chrom, bin) that a task takes when both sides are shuffled;
+# fuller bins are split.
+BIN_ROWS = 500_000
 
 
 def at_most_rows(df: DataFrame, max_rows: int) -> bool:
@@ -51,16 +52,25 @@ def overlap_join(
     chrom: str = "chrom",
     bin_size: int = DEFAULT_BIN,
     broadcast_right: bool | None = None,
+    strand: str = "any",
+    strands: tuple[str, str] = ("strand", "r_strand"),
+    weight: str | None = None,
 ) -> DataFrame:
     """All (left, right) row pairs on one chromosome sharing at least one base.
 
+    ``strand`` restricts them to pairs on the 'same' or the 'opposite' strand, read from
+    the two columns ``strands``; rows without '+' or '-' then have no pair.
+
     Both sides are cut into bins of ``bin_size`` bases and joined on
     ``(chrom, bin)``; a pair is emitted only in the bin holding the larger of
     the two starts, so no ``distinct`` is needed and repeated rows stay
     repeated. Column names other than ``chrom`` must differ between sides.
     The right side is broadcast when its binned size is proven small;
-    otherwise both sides are shuffled on ``(chrom, bin)``.
+    otherwise both sides are shuffled (see ``_shuffled``). With ``weight``, equal
+    left rows may come as one pair, and that column says how many they are.
     """
+    if strand not in ("any", "same", "opposite"):
+        raise ValueError(f"unknown strand rule {strand!r}")
     ls, le = left_interval
     rs, re = right_interval
     lb = bin_intervals(left, ls, le, bin_size, "_bin")
@@ -71,20 +81,41 @@ def overlap_join(
         rb = reuse(rb)
         broadcast_right = at_most_rows(rb, BROADCAST_MAX_ROWS)
     if broadcast_right:
-        joined = lb.join(F.broadcast(rb), [chrom, "_bin"], "inner")
+        joined = lb.join(F.broadcast(rb), [chrom, "_bin"], "inner").withColumn("_copies", F.lit(1).cast("long"))
     else:
-        # Shuffled join: a hot bin (reads piling up on one contig) is split by
-        # a salt on the large side, with the region side copied per salt.
-        salts = SALTS
-        lb = lb.withColumn("_salt", F.pmod(F.xxhash64(*lb.columns), F.lit(salts)))
-        rb = rb.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-        joined = lb.join(rb, [chrom, "_bin", "_salt"], "inner").drop("_salt")
+        joined = _shuffled(left, rb, left_interval, chrom, bin_size)
     keep = (
         (F.col(ls) < F.col(re))
         & (F.col(rs) < F.col(le))
         & (F.col("_bin") == F.floor(F.greatest(F.col(ls), F.col(rs)) / bin_size))
     )
-    return joined.filter(keep).drop("_bin")
+    if strand != "any":
+        a, b = (F.col(c) for c in strands)
+        keep = keep & a.isin("+", "-") & b.isin("+", "-") & ((a == b) if strand == "same" else (a != b))
+    found = joined.filter(keep).drop("_bin")
+    if weight:
+        return found.withColumnRenamed("_copies", weight)
+    if broadcast_right:
+        return found.drop("_copies")
+    return found.withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
+
+
+def _shuffled(left: DataFrame, right_binned: DataFrame, interval: tuple[str, str], chrom: str, bin_size: int) -> DataFrame:
+    """Pairs in one bin, with both sides shuffled and ``_copies`` of each left row.
+
+    Reads pile up at few places. So equal left rows are folded into one first, and the rows
+    of each bin are counted: a bin with more than BIN_ROWS is split into as many parts as that
+    takes, and only its own regions are copied to each part.
+    """
+    folded = reuse(left.groupBy(*left.columns).agg(F.count("*").alias("_copies")))
+    binned = bin_intervals(folded, *interval, bin_size, "_bin")
+    counted = binned.groupBy(chrom, "_bin").agg(F.ceil(F.count("*") / BIN_ROWS).alias("_parts"))
+    full = F.broadcast(counted.where("_parts > 1"))  # at most one row per BIN_ROWS rows, and per bin of the genome
+    parts = F.coalesce("_parts", F.lit(1))
+    spread = binned.join(full, [chrom, "_bin"], "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts)).drop("_parts")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    copied = right_binned.join(full, [chrom, "_bin"], "left").withColumn("_part", each).drop("_parts")
+    return spread.join(copied, [chrom, "_bin", "_part"]).drop("_part")
 
 
 def slop(

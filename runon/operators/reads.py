@@ -187,6 +187,22 @@ def read_qc(reads: DataFrame) -> DataFrame:
     )
 
 
+def read_distributions(reads: DataFrame) -> DataFrame:
+    """``(sample, mate, metric, value, reads)``: how reads are distributed by length, GC content and copies.
+
+    Metrics are 'length', 'gc_percent' (G and C among all bases, rounded half up) and 'copies', the
+    number of reads of the sample and mate with the same sequence. Equal reads are folded
+    first, so only distinct sequences are shuffled after partial aggregation.
+    """
+    distinct = reads.groupBy("sample", "mate", F.upper("seq").alias("seq")).agg(F.count("*").alias("copies"))
+    size = F.length("seq").cast("long")
+    gc = size - F.length(F.translate("seq", "GC", ""))
+    metrics = {"length": size, "gc_percent": F.floor((200 * gc + size) / (2 * size)), "copies": F.col("copies")}
+    values = F.array(*(F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in metrics.items()))
+    found = distinct.select("sample", F.col("mate").cast("int").alias("mate"), "copies", F.inline(values))
+    return found.groupBy("sample", "mate", "metric", "value").agg(F.sum("copies").alias("reads"))
+
+
 def distinct_reads(reads: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Library complexity per sample: exact read count and HyperLogLog++ distinct sequences."""
     agg = reads.groupBy("sample").agg(

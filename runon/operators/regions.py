@@ -8,6 +8,7 @@ a strand other than '+' or '-'.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +57,13 @@ def transcript_regions(annotation: DataFrame) -> DataFrame:
     )
 
 
-def promoters(transcripts: DataFrame, sizes: DataFrame | None, half_width: int = 250) -> DataFrame:
-    """The transcription start base widened by ``half_width`` each way, clamped to the contig."""
+def promoters(
+    transcripts: DataFrame, sizes: DataFrame | None, half_width: int = 250, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The transcription start base widened by ``half_width`` each way, clamped to the contig.
+
+    ``keep`` names further columns to carry along.
+    """
     tss = F.when(_plus(), F.col("start")).otherwise(F.col("end") - 1)
     windows = transcripts.filter(_stranded()).withColumn("_tss", tss).select(
         "chrom",
@@ -66,6 +72,7 @@ def promoters(transcripts: DataFrame, sizes: DataFrame | None, half_width: int =
         "gene_id",
         "transcript_id",
         "strand",
+        *keep,
     )
     return slop(windows, sizes, 0, 0, stranded=False)
 

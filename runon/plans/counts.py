@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runon.operators import counting, intervals, normalise, selection
+from runon.operators import counting, intervals, normalise, regions, selection
 from runon.operators.counting import FIRSTSTRAND
 from runon.plans.study import Study
 from runon.sources.alignments import mapped_records
@@ -158,6 +158,34 @@ def filter_gene_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Selection(Study(spark, data_dir, share_counts=("promoters", "bodies"))).filtered_counts()
 
 
+def pausing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density of reads at the promoter over that in the gene body, per active, isolated gene and sample.
+
+    The promoter is the window around the start of the transcript whose body was chosen. The
+    index is null without reads in the body.
+    """
+    study = Study(spark, data_dir, share_counts=("promoters", "bodies"))
+    bodies = Selection(study).kept.select("chrom", "start", "end", "gene_id", "transcript_id", "strand")
+    body = F.struct(F.col("start").alias("body_start"), F.col("end").alias("body_end")).alias("body")
+    transcripts = regions.restore_transcripts(bodies.select("*", body), study.chrom_sizes)
+    window = regions.promoters(transcripts, study.chrom_sizes, keep=("body",))
+    both = bodies.select("*", body, F.lit(False).alias("promoter")).unionByName(window.withColumn("promoter", F.lit(True)))
+    counted = counting.count_overlaps(both, study.counted, study.samples, study.library_type)
+    at_promoter = F.col("promoter")
+    length = F.max(F.when(at_promoter, F.col("end") - F.col("start")))
+    per_gene = counted.groupBy("chrom", "body", "gene_id", "transcript_id", "strand", "sample").agg(
+        F.sum(F.when(at_promoter, F.col("count")).otherwise(0)).alias("promoter_count"),
+        F.sum(F.when(~at_promoter, F.col("count")).otherwise(0)).alias("body_count"),
+        length.alias("length"),
+    )
+    start, end = F.col("body.body_start"), F.col("body.body_end")
+    index = F.try_divide(F.col("promoter_count") / F.col("length"), F.col("body_count") / (end - start))
+    return per_gene.select(
+        "chrom", start.alias("start"), end.alias("end"), "gene_id", "transcript_id", "strand", "sample",
+        "promoter_count", "body_count", index.alias("pausing_index"),
+    )
+
+
 # ---- normalisation ----------------------------------------------------------
 
 

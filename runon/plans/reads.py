@@ -86,6 +86,12 @@ def read_qc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.read_qc(kept)
 
 
+def read_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, GC content and number of copies of trimmed reads."""
+    kept, _ = Reads(spark, data_dir).trimmed()
+    return ops.read_distributions(kept)
+
+
 def approx_distinct_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct read sequences per sample and the implied duplication rate."""
     r = Reads(spark, data_dir)

@@ -6,9 +6,12 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runon.functions.columns import FIRST_MATE, bit_set
+from runon.functions.columns import FIRST_MATE, SECOND_MATE, bit_set, bit_unset
 from runon.operators import coverage, records
+from runon.operators.counting import FIRSTSTRAND
+from runon.plans.counts import Normalisation
 from runon.plans.study import Study
 from runon.sources.alignments import mapped_records, parse_alignments, write_sorted_alignments
 from runon.sources.sinks import write_bedgraph
@@ -36,18 +39,41 @@ def coverage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.depth_runs(coverage.exclude_overlapping(mapped, study.blacklist))
 
 
-def five_prime_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth of first-mate 5' ends per sample, blacklist removed."""
+def five_prime_tracks(spark: SparkSession, data_dir: str, flag: int = FIRST_MATE) -> DataFrame:
+    """Depth of 5' ends per sample, blacklist removed.
+
+    Records need all bits of ``flag``: first mates by default, which leaves single-end samples
+    without a track; 0 takes every record.
+    """
     study = Study(spark, data_dir)
-    mapped = mapped_records(study.alignments).filter(bit_set("flag", FIRST_MATE))
+    mapped = mapped_records(study.alignments).filter(bit_set("flag", flag))
     kept = coverage.exclude_overlapping(mapped.select("sample", "chrom", "start", "end", "strand"), study.blacklist)
     return coverage.depth_runs(coverage.five_prime_marks(kept))
 
 
+def strand_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-on signal per sample and transcript strand: depth of 5' ends, and depth over the sample's factor.
+
+    Single-end reads and first mates count, so samples of both kinds have tracks. The strand is the
+    transcript's by the study's library type. ``signal`` is null where the sample has no factor.
+    """
+    study = Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))
+    records = mapped_records(study.alignments).filter(bit_unset("flag", SECOND_MATE)).select("sample", "chrom", "start", "end", "strand")
+    marks = coverage.five_prime_marks(coverage.exclude_overlapping(records, study.blacklist))
+    if study.library_type == FIRSTSTRAND:
+        marks = marks.withColumn("strand", F.translate("strand", "+-", "-+"))
+    factors = Normalisation.of_study(study).model_factors().select("sample", "size_factor")
+    runs = coverage.depth_runs(marks, by=("sample", "strand")).join(F.broadcast(factors), "sample", "left")
+    signal = F.col("depth") / F.col("size_factor")
+    return runs.select("sample", "strand", "chrom", "start", "end", "depth", signal.alias("signal"))
+
+
 def write_tracks(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write coverage and 5' tracks as one bedGraph folder per sample."""
+    """Write bedGraph folders: coverage and 5' tracks per sample, and signal tracks per sample and strand."""
     write_bedgraph(coverage_tracks(spark, data_dir), f"{out_dir}/coverage")
     write_bedgraph(five_prime_tracks(spark, data_dir), f"{out_dir}/five_prime")
+    scaled = strand_tracks(spark, data_dir).where("signal IS NOT NULL")
+    write_bedgraph(scaled, f"{out_dir}/strands", by=("sample", "strand"), value="signal")
 
 
 def alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +97,5 @@ def store_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_alignments(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Store typed alignments sorted by chromosome and start, partitioned by chromosome."""
+    """Store typed alignments so that one region can be read alone (see ``read_region``)."""
     write_sorted_alignments(store_alignments(spark, data_dir), out_dir)

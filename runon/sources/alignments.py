@@ -86,22 +86,30 @@ def parse_alignments(alignments: DataFrame) -> DataFrame:
     )
 
 
-def write_sorted_alignments(parsed: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_sorted_alignments(parsed: DataFrame, path: str) -> None:
     """Store parsed alignments sorted by (chrom, start), partitioned by chrom.
 
-    Range partitioning spreads a hot contig over several files instead of one
-    task; unmapped records (null chrom) land in their own partition folder.
-    Parquet min/max statistics on ``start`` let a region be read alone.
+    Range partitioning spreads a hot contig, and reads that pile up at one start, over
+    several files instead of one task. ``path/files`` lists the interval that each file
+    covers, for ``read_region``. Unmapped records (null chrom) lie apart in ``path/unmapped``.
     """
-    n = partitions or parsed.sparkSession.sparkContext.defaultParallelism
-    mapped = parsed.filter(F.col("chrom").isNotNull())
-    unmapped = parsed.filter(F.col("chrom").isNull())
-    (
-        mapped.repartitionByRange(n, "chrom", "start")
-        .sortWithinPartitions("chrom", "start")
-        .write.mode("overwrite")
-        .partitionBy("chrom")
-        .parquet(path + "/mapped")
+    order = ["chrom", "start", "end", "sample", "read_id"]
+    mapped = parsed.filter(F.col("chrom").isNotNull()).repartitionByRange(*order).sortWithinPartitions(*order)
+    mapped.write.mode("overwrite").partitionBy("chrom").parquet(path + "/mapped")
+    parsed.filter(F.col("chrom").isNull()).write.mode("overwrite").parquet(path + "/unmapped")
+    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(path + "/mapped")
+    covered = stored.groupBy("chrom", F.col("_metadata.file_path").alias("file")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("records")
     )
-    unmapped.write.mode("overwrite").parquet(path + "/unmapped")
-
+    covered.coalesce(1).write.mode("overwrite").parquet(path + "/files")  # one row per file
+
+
+def read_region(spark: SparkSession, path: str, chrom: str, start: int, end: int) -> DataFrame:
+    """Stored alignments that share a base with ``[start, end)`` of a contig, read from the files that can hold them."""
+    overlaps = (F.col("chrom") == chrom) & (F.col("start") < end) & (F.col("end") > start)
+    files = spark.read.parquet(path + "/files").where(overlaps).select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))).collect()
+    everything = spark.read.option("basePath", path + "/mapped")
+    schema = everything.parquet(path + "/mapped").schema
+    if not files:
+        return spark.createDataFrame([], schema)
+    return everything.schema(schema).parquet(*(r[0] for r in files)).where(overlaps)
