@@ -34,6 +34,8 @@ CELLS, CHUNK = 1 << 20, 1 << 14
 SMALL = 4
 #: One number per global order.
 ORDERS = (1, 2, 3)
+#: Documents whose shingles a task holds at once.
+ROWS_AT_ONCE = 256
 #: Rounds that compare each document with one other before all remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -98,6 +100,13 @@ def _popularity(profile: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(total, 1) / usual)), 0, 63).astype(np.uint8)
 
 
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, a few at a time, so that results of long texts don't pile up in a task."""
+    for batch in batches:
+        for k in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch[k : k + ROWS_AT_ONCE]
+
+
 def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
     """Elements to look up in other documents, and how many may be found there before a link is possible.
 
@@ -106,7 +115,7 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
     Very common elements need no look-up. If too few others are left, a link is possible whatever
     is found, and ``spare`` is negative; partners still look for those that are left.
     """
-    for batch in batches:
+    for batch in _in_parts(batches):
         rows = []
         for doc, text in zip(batch["doc"], batch["text"]):
             s = shingle_set(text)
@@ -120,7 +129,7 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _in_parts(batches):
         found = [s for s in map(shingle_set, batch["text"]) if len(s)]
         yield pd.DataFrame({"same": [_identity(s) for s in found], "tokens": [s.view(np.int64) for s in found]})
 
@@ -243,10 +252,15 @@ def _across(placed: DataFrame) -> DataFrame:
     """``(a, b)``: pairs that may link and lie in different components.
 
     Components meet first, by the best that their members could reach, so that
-    members of one component are never paired with each other.
+    members of one component are never paired with each other. Before that, those go that
+    could not even link with the smallest set that holds the element: a passage that many
+    documents quote then makes no pairs unless it makes up the documents.
     """
     placed = placed.select("token", "component", "node", "n", "rest")
     best = placed.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    least = best.groupBy("token").agg(F.min("n").alias("least"))
+    able = (100 + PERCENT) * F.col("rest") >= PERCENT * (F.col("n") + F.col("least"))
+    best = best.join(least, "token").where(able).drop("least")
     met = _side(best, "a", "token").join(_side(best, "b", "token"), "token")
     met = met.where(_may_link("rest") & (F.col("component_a") < F.col("component_b")))
     for side in "ab":  # members take the place of their component's best, so the bound tightens twice

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from runon.llm.words import WORD_PATTERN
 
-BLOCK_WORDS = 4096
-SHARDS = 64
+#: Words in a block at least; blocks grow with the corpus, as no more than MOST_BLOCKS can be drawn.
+BLOCK_WORDS, MOST_BLOCKS = 4096, 500_000_000
+#: Output shards at least, and words in a shard of a large corpus.
+SHARDS, SHARD_WORDS = 64, 500_000_000
 CYCLE = (5.0, 2.0, 1.0)
 TOTAL_SHARE, MOST_REPEATS = 1.5, 2.0
 
@@ -81,6 +83,12 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def block_quotas(targets: list[float]) -> tuple[int, np.ndarray]:
+    """Words in a block, and the number of blocks of each source that hold its target."""
+    words = max(BLOCK_WORDS, -(-int(sum(targets)) // MOST_BLOCKS))
+    return words, np.array([-(-int(np.ceil(t)) // words) for t in targets], dtype=np.int64)
+
+
 def plan_sources(docs: DataFrame, size: str, source: str, weights: dict[str | None, float] | None) -> list[Source]:
     """Totals and target of each source, by code point with null last. Without weights they follow ``CYCLE``."""
     found = docs.groupBy(source).agg(F.count("*").alias("rows"), F.sum(size).alias("words")).collect()
@@ -96,7 +104,7 @@ def mix(
     weights: dict[str | None, float] | None = None,
     text_col: str = "text",
     source_col: str = "source",
-    shards: int = SHARDS,
+    shards: int | None = None,
     seed: int = 0,
     size_col: str | None = None,
 ) -> DataFrame:
@@ -108,7 +116,8 @@ def mix(
     shard and ``words``. One document a source may be cut where its quota ends;
     all others come whole. Same rows, same result. Documents without words are
     never drawn; a null source is a source of its own. ``size_col`` names a column
-    that already holds the word counts; the texts are then not needed.
+    that already holds the word counts; the texts are then not needed. Without ``shards`` their
+    number follows the size of the mix.
     """
     content = f"row.`{size_col or text_col}`"
     size = F.col(content).cast("long") if size_col else word_count(content)
@@ -122,7 +131,8 @@ def mix(
         [(k, s.name, s.size, s.target, isqrt(s.rows) + 1) for k, s in enumerate(sources)],
         "k int, name string, source_size long, target double, buckets long",
     )
-    quotas = np.array([-(-int(np.ceil(s.target)) // BLOCK_WORDS) for s in sources], dtype=np.int64)
+    block_words, quotas = block_quotas([s.target for s in sources])
+    shards = shards or max(SHARDS, int(sum(s.target for s in sources) // SHARD_WORDS))
     ends = split_quotas(quotas, shards, seed).cumsum(axis=0)
 
     # Words before each document in its source's random order: sums over buckets, then within one.
@@ -157,7 +167,7 @@ def mix(
     starts = F.transform(turns, lambda t: F.struct((t * F.col("source_size") + at).alias("start"), words(t).alias("words")))
     columns = ["row", "size", "source_size", "target"]
     drawn = placed.select(*columns, "k", "order", F.filter(starts, lambda d: d.words > 0).alias("d"))
-    block = lambda n: F.coalesce(F.floor(F.get("d", F.lit(n)).start / BLOCK_WORDS), F.lit(0)).cast("long")
+    block = lambda n: F.coalesce(F.floor(F.get("d", F.lit(n)).start / block_words), F.lit(0)).cast("long")
     repeats = int(np.ceil(MOST_REPEATS))
     drawn = drawn.select("*", *(shard_of("k", block(n)).alias(f"shard{n}") for n in range(repeats)))
     draws = F.transform(

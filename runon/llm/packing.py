@@ -70,6 +70,7 @@ def token_pieces(
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+        _encoding.cache_clear()  # workers live on, and other steps need the memory
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     return texts.mapInPandas(encode, "doc_id long, piece int, start long, length long, ids binary")

@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). The longest
     rule (host and path together) wins, then the longer host, then block. A URL
     that no rule fits, a null or malformed one included, gets ``default`` and a
-    null rule. A rule without host or path fits nothing.
+    null rule. A rule without host or path fits nothing; without other rules every URL gets ``default``.
     """
     rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("host"), "path", "verdict").where(
         "host <> '' AND path <> ''"
@@ -57,12 +57,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     ).first()
 
     named = pages.select(F.struct("*").alias("row"), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
+    if not labels:
+        return named.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     suffixes = F.transform(
-        F.filter(F.array(*map(F.lit, labels or [0])), lambda n: n <= F.size(F.split("host", r"\."))),
+        F.filter(F.array(*map(F.lit, labels)), lambda n: n <= F.size(F.split("host", r"\."))),
         lambda n: F.array_join(F.slice(F.split("host", r"\."), -n, n), "."),
     )
     prefixes = F.transform(
-        F.filter(F.array(*map(F.lit, lengths or [0])), lambda n: n <= F.length("path")), lambda n: F.left("path", n)
+        F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length("path")), lambda n: F.left("path", n)
     )
     both = F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: F.concat(h, p))))
     expressions = (

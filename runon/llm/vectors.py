@@ -49,20 +49,19 @@ def _identified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["vec", "same", "unit"]).astype({"vec": "Int64"})
 
 
-def fit_pivots(units: DataFrame) -> np.ndarray:
-    """Reference points: 8 times the cube root of the number of distinct vectors, 8192 at most.
+def fit_pivots(units: DataFrame) -> dict[int, np.ndarray]:
+    """Reference points for each length of vectors: 8 times the cube root of their number, 8192 at most.
 
     They are vectors drawn at random, without those close to one drawn before. Where
     too few are left, as in a table that is mostly one group, random directions follow.
-    All have the most common length; vectors of another length link only with equal ones.
     """
-    sizes = units.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n")).collect()
-    if not sizes:
-        return np.empty((0, 0))
-    size, n = max((r["n"], r["size"]) for r in sizes)[::-1]
-    wanted = min(MOST_PIVOTS, int(np.ceil(PIVOTS_PER_ROOT * n ** (1 / 3))))
-    drawn = units.where(F.size("unit") == size).orderBy(F.xxhash64("same")).limit(2 * wanted)
-    return spread_pivots(np.array([r["unit"] for r in drawn.select("unit").collect()], dtype=float), wanted)
+    sizes = units.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    pivots = {}
+    for size, n in sorted(map(tuple, sizes)):  # embeddings come in few lengths
+        wanted = min(MOST_PIVOTS, int(np.ceil(PIVOTS_PER_ROOT * n ** (1 / 3))))
+        drawn = units.where(F.size("unit") == size).orderBy(F.xxhash64("same")).limit(2 * wanted)
+        pivots[size] = spread_pivots(np.array([r["unit"] for r in drawn.select("unit").collect()], dtype=float), wanted)
+    return pivots
 
 
 def spread_pivots(drawn: np.ndarray, wanted: int) -> np.ndarray:
@@ -77,16 +76,22 @@ def spread_pivots(drawn: np.ndarray, wanted: int) -> np.ndarray:
     return pivots
 
 
-def pivot_lists(units: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``(same, unit, nearest)``: the nearest pivots of each vector, closest first."""
-    k = min(NEAREST, len(pivots))
+def pivot_lists(units: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """``(same, unit, nearest)``: the nearest pivots of each vector, closest first.
+
+    Pivots are numbered through, so vectors of different lengths never share one. A vector
+    that is the only one of its length has no partner and is left out.
+    """
+    first = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())])))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[len(u) == pivots.shape[1] for u in batch["unit"]]]
-            if len(batch):
-                closeness = np.stack(batch["unit"].to_numpy()) @ pivots.T
-                yield batch.assign(nearest=list(np.argsort(-closeness, axis=1, kind="stable")[:, :k].astype(np.int32)))
+            sizes = batch["unit"].map(len)
+            for size in set(sizes) & set(pivots):
+                own = batch[sizes == size]
+                closeness = np.stack(own["unit"].to_numpy()) @ pivots[size].T
+                nearest = first[size] + np.argsort(-closeness, axis=1, kind="stable")[:, :NEAREST]
+                yield own.assign(nearest=list(nearest.astype(np.int32)))
 
     return units.select("same", "unit").mapInPandas(describe, "same binary, unit array<double>, nearest array<int>")
 

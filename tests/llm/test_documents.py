@@ -217,6 +217,14 @@ def test_splitting_tree_deals_every_block_once():
     assert (dealt == mixing.split_quotas(quotas, 13, seed=3)).all()
 
 
+def test_blocks_of_a_huge_corpus_can_be_drawn():
+    targets = [3e15, 2e15, 7.0, 0.0]
+    words, quotas = mixing.block_quotas(targets)
+    assert all(q * words >= t for q, t in zip(quotas, targets)) and quotas.sum() < 10**9
+    assert (mixing.split_quotas(quotas, 100, seed=1).sum(axis=0) == quotas).all()
+    assert mixing.block_quotas([5000.0])[1].tolist() == [2]
+
+
 def test_mix_meets_targets_and_repeats(spark, odd_docs, no_docs):
     rows = [(k, prose(k, 20 + k % 90), ["a", "b", None][k % 3]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

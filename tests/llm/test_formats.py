@@ -163,6 +163,15 @@ def test_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(df.where("vec_id < 1")).first().n_links == 0
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    r = np.random.default_rng(8)
+    sets = [np.repeat(r.normal(size=(n, size)), 3, axis=0) for n, size in ((40, 24), (10, 16), (5, 48))]
+    rows = [(v + r.normal(size=len(v)) * 0.05).tolist() for x in sets for v in x]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(rows + [[1.0, 2.0]])], "vec_id long, embedding array<double>")
+    got = sorted((g.vec_id, g.n_links, g.component_id) for g in vectors.near_duplicate_vectors(df).collect())
+    assert got == [(k, 2, k - k % 3) for k in range(165)] + [(165, 0, 165)]
+
+
 @pytest.mark.parametrize("alone", [1200, 0])
 def test_links_inside_a_large_group_of_near_copies(spark, alone):
     r = np.random.default_rng(6)
