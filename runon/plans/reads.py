@@ -5,15 +5,21 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runon.operators import reads as ops
 from runon.operators import samples
-from runon.session import work_dir
+from runon.operators.mapping import GenomeIndex, mapping_report, place_reads
+from runon.session import stored, work_dir
 from runon.sources import fastq
+from runon.sources.alignments import write_sorted_alignments
 from runon.sources.tables import read_table
 
 GENOME = "ref/genome.fa"
@@ -127,12 +133,15 @@ def discover_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """rRNA-depleted reads placed on the genome: best ungapped placements or an unmapped row."""
-    from runon.operators.mapping import place_reads
-
     r = Reads(spark, data_dir)
     kept, _ = r.trimmed()
     depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="both")
-    return place_reads(depleted, r.sequences(GENOME))
+    return place_reads(depleted, genome_index(spark, data_dir))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -142,12 +151,37 @@ def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataF
     a stop recomputes only missing stages and never appends twice.
     """
     path = f"{folder}/{name}"
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+    if not _exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def stage_of_samples(
+    spark: SparkSession, folder: str, name: str, samples: list[str], build: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """A stage with a part for each sample: only samples whose part is missing are built.
+
+    ``build`` gets their names and returns their rows. ``name-done`` lists what is finished, so a
+    part that a stopped run left half written is written anew.
+    """
+    path, done = f"{folder}/{name}", f"{folder}/{name}-done"
+    finished = spark.read.parquet(done).collect() if _exists(spark, done) else []  # one row per sample and run
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = {unquote(p.getPath().getName().removeprefix("sample=")) for p in fs.listStatus(target)} if fs.exists(target) else set()
+    there = {r["sample"] for r in finished if r["sample"] in parts or not r["rows"]}
+    missing = [s for s in samples if s not in there]
+    if missing:
+        built = build(missing)
+        built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample").parquet(path)
+        written = spark.read.schema(built.schema).parquet(path).where(F.col("sample").isin(missing)).groupBy("sample").count().collect()
+        rows = dict(map(tuple, written))
+        listed = [(s, rows.get(s, 0), built.schema.json()) for s in missing]
+        spark.createDataFrame(listed, "sample string, rows long, schema string").coalesce(1).write.mode("append").parquet(done)
+        finished = spark.read.parquet(done).collect()
+    return spark.read.schema(StructType.fromJson(json.loads(finished[0]["schema"]))).parquet(path).where(F.col("sample").isin(samples))
+
+
 def run_folder(spark: SparkSession, data_dir: str, job: str, tables: tuple[str, ...]) -> str:
     """Folder for a job's stages, named by the files of its input tables: changed input starts afresh."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -157,26 +191,72 @@ def run_folder(spark: SparkSession, data_dir: str, job: str, tables: tuple[str,
     return f"{work_dir(spark)}/{job}/{tag[:32]}"
 
 
+#: Buckets of the genome's word tables, which joins then read without a shuffle.
+WORD_BUCKETS = 64
+
+
+def genome_index(spark: SparkSession, data_dir: str) -> GenomeIndex:
+    """The study's genome index, kept in the work folder and used again until the sequences change.
+
+    Word tables are bucketed by word. The bucket layout is known to the catalog, so a table that an
+    earlier session left is registered again.
+    """
+    folder = run_folder(spark, data_dir, "genome_index", ("ref_sequences",))
+    genome = read_table(spark, data_dir, "ref_sequences").filter(F.col("path") == GENOME)
+
+    def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if not name.startswith("words"):
+            return stage(spark, folder, name, build)
+        path, table = f"{folder}/{name}", f"runon_{os.path.basename(folder)}_{name.replace('-', '_')}"
+        if not _exists(spark, f"{path}/_SUCCESS"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            words = build().repartition(WORD_BUCKETS, "word")
+            words.write.mode("overwrite").option("path", path).bucketBy(WORD_BUCKETS, "word").sortBy("word").saveAsTable(table)
+        elif not spark.catalog.tableExists(table):
+            columns = ", ".join(f"{c} {kind}" for c, kind in spark.read.parquet(path).dtypes)
+            buckets = f"CLUSTERED BY (word) SORTED BY (word) INTO {WORD_BUCKETS} BUCKETS"
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {buckets} LOCATION '{path}'")
+        return spark.table(table)
+
+    return GenomeIndex(genome, keep)
+
+
+def write_mapping(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write placements so that a region can be read alone, and each sample's mapped, multi-mapped and unmapped records."""
+    placed = stored(map_reads(spark, data_dir), "placements")
+    write_sorted_alignments(placed, f"{out}/alignments")
+    mapping_report(placed).write.mode("overwrite").parquet(f"{out}/mapping_report")
+
+
 def placements_as_records(placed: DataFrame) -> DataFrame:
     """Mapped placements in the record layout counting expects (sample, chrom, start, end, strand)."""
     return placed.filter(F.col("chrom").isNotNull()).select("sample", "chrom", "start", "end", "strand", "mate", "n_loci")
 
 
 def fastq_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw FASTQ to the four region count tables, every stage written and reused after a stop."""
+    """Raw FASTQ to the four region count tables.
+
+    Every stage is written by sample. After a stop, or when a sample's part of a stage has been
+    removed, only what is missing is computed.
+    """
     from runon.operators import counting
-    from runon.operators.mapping import place_reads
     from runon.plans.study import Study
 
     folder = run_folder(spark, data_dir, "fastq_to_counts", ("fastq_reads", "run_table", "ref_sequences"))
     r = Reads(spark, data_dir, selected_only=True)
-    ingested = stage(spark, folder, "ingested", lambda: r.ingested)
-    trimmed = stage(spark, folder, "trimmed", lambda: ops.trim_reads(ingested)[0])
-    depleted = stage(spark, folder, "depleted", lambda: ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0])
-    placed = stage(spark, folder, "placed", lambda: place_reads(depleted, r.sequences(GENOME)))
+    names = stage(spark, folder, "samples", lambda: r.ingested.select("sample").distinct())
+    names = sorted(row["sample"] for row in names.collect())
+
+    def of_samples(name: str, before: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return stage_of_samples(spark, folder, name, names, lambda missing: step(before.where(F.col("sample").isin(missing))))
+
+    ingested = of_samples("ingested", r.ingested, lambda reads: reads)
+    trimmed = of_samples("trimmed", ingested, lambda reads: ops.trim_reads(reads)[0])
+    depleted = of_samples("depleted", trimmed, lambda reads: ops.deplete_rrna(reads, r.sequences(RRNA), pair_rule="both")[0])
+    placed = of_samples("placed", depleted, lambda reads: place_reads(reads, genome_index(spark, data_dir)))
     records = placements_as_records(placed)
     study = Study(spark, data_dir)
-    samples_col = ingested.select(F.sort_array(F.collect_set("sample"))).scalar()
+    samples_col = F.array(*map(F.lit, names)).cast("array<string>")
     # Library type from unique placements of the first sample, second mates flipped.
     unique = records.filter(F.col("n_loci") == 1).withColumn(
         "strand",
@@ -191,13 +271,12 @@ def fastq_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_paired_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired samples: trim, drop pairs with any rRNA mate, place, and report blacklist-masked depth runs."""
     from runon.operators import coverage
-    from runon.operators.mapping import place_reads
 
     r = Reads(spark, data_dir)
     paired = r.ingested.filter(F.col("mate").isin(1, 2))
     kept, _ = ops.trim_reads(paired)
     depleted, _ = ops.deplete_rrna(kept, r.sequences(RRNA), pair_rule="either")
-    placed = place_reads(depleted, r.sequences(GENOME))
+    placed = place_reads(depleted, genome_index(spark, data_dir))
     records = placements_as_records(placed).select("sample", "chrom", "start", "end")
     blacklist = read_table(spark, data_dir, "blacklist").select("chrom", "start", "end")
     return coverage.depth_runs(coverage.exclude_overlapping(records, blacklist))
