@@ -22,6 +22,8 @@ from runon.functions.special import f_quantile, lgamma, normal_two_sided_p, trig
 
 MIN_DISP = 1e-8
 RIDGE = 1e-6
+# Width of the bins in which genes are summed for a local trend (log mean), and counted by log residual.
+TREND_BIN, RESIDUAL_BIN = 0.25, 0.5
 
 
 # ---- the model table ---------------------------------------------------------
@@ -331,8 +333,8 @@ def fit_trend(gene_wise: DataFrame, max_iter: int = 30) -> tuple[float, float, s
     Each iteration is one Spark aggregation of five sums over the genes
     whose ratio to the current trend lies in ``(1e-4, 15)``, followed by a
     2 x 2 solve. Returns ``(a0, a1, 'parametric')`` or, when the fit fails
-    (a non-positive coefficient), a constant trend at the mean gene-wise
-    dispersion with ``'mean'``.
+    (a non-positive coefficient), the mean gene-wise dispersion, 0 and ``'local'``:
+    the trend is then a local regression.
     """
     usable = gene_wise.filter((F.col("disp_gene") > 100 * MIN_DISP) & (F.col("base_mean") > 0)).select(
         (1.0 / F.col("base_mean")).alias("x"), F.col("disp_gene").alias("y")
@@ -370,7 +372,74 @@ def fit_trend(gene_wise: DataFrame, max_iter: int = 30) -> tuple[float, float, s
     if ok:
         return a0, a1, "parametric"
     mean = gene_wise.filter(F.col("disp_gene") > 100 * MIN_DISP).agg(F.avg("disp_gene")).first()[0]
-    return float(mean or 0.1), 0.0, "mean"
+    return float(mean or 0.1), 0.0, "local"
+
+
+def local_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:
+    """Local linear regression: at each point a line through the nearest share ``span`` of the data.
+
+    Near points count more, by the cube of one minus the cubed distance.
+    """
+    out = np.empty(len(at))
+    reach = np.sort(np.abs(x[:, None] - at), axis=0)[min(len(x), max(3, math.ceil(span * len(x)))) - 1]
+    for k, (centre, far) in enumerate(zip(at, reach)):
+        near = weight * np.clip(1 - (np.abs(x - centre) / max(far * (1 + 1e-9), 1e-12)) ** 3, 0, 1) ** 3
+        total, d = near.sum(), x - centre
+        mean_d, mean_y = near @ d / total, near @ y / total
+        spread = near @ (d - mean_d) ** 2
+        slope = near @ ((d - mean_d) * (y - mean_y)) / spread if spread > 1e-12 * total else 0.0
+        out[k] = mean_y - slope * mean_d
+    return out
+
+
+def fit_local_trend(gene_wise: DataFrame) -> tuple[list[float], list[float]]:
+    """A smooth trend of log dispersion over log mean: its knots, evenly spaced, and its values there.
+
+    The genes are summed in bins of a quarter of a log unit, so that the curve is drawn
+    through some dozens of points whatever the number of genes.
+    """
+    usable = gene_wise.filter((F.col("disp_gene") > 100 * MIN_DISP) & (F.col("base_mean") > 0))
+    x, y = F.log("base_mean"), F.log("disp_gene")
+    bins = usable.groupBy(F.floor(x / TREND_BIN).alias("bin")).agg(F.count("*"), F.avg(x), F.avg(y)).collect()
+    if not bins:
+        return [0.0], [math.log(0.1)]
+    number, n, mean_x, mean_y = np.array(sorted(map(tuple, bins)), dtype=float).T
+    knots = np.arange(number[0], number[-1] + 2) * TREND_BIN
+    return knots.tolist(), local_line(mean_x, mean_y, n, knots, 0.7).tolist()
+
+
+def trend_at(base_mean: Column, knots: list[float], values: list[float]) -> Column:
+    """Dispersion of a local trend at a mean, interpolated between knots and level beyond them."""
+    at = F.greatest(F.lit(0.0), F.least(F.lit(len(knots) - 1.0), (F.log(base_mean) - knots[0]) / TREND_BIN))
+    table = F.array(*map(F.lit, [*values, values[-1]]))
+    k = F.floor(at).cast("int")
+    low, high = F.get(table, k), F.get(table, k + 1)
+    return F.exp(low + (high - low) * (at - k))
+
+
+def prior_variance(residuals: np.ndarray, dof: int) -> float:
+    """Variance of the true log dispersions around the trend, from a histogram of the estimated ones.
+
+    ``residuals`` counts genes by log residual, less its median, in bins of RESIDUAL_BIN from
+    -10 to 10. With few spare samples an estimate's own error is far from normal: it is distributed
+    as the logarithm of a chi-square over its degrees of freedom. For each width of the prior
+    the two are convolved, and the width under which the histogram is likeliest is taken.
+    """
+    step = 0.05
+    z = np.arange(-20, 20 + step / 2, step)
+    error = np.exp(dof / 2 * (math.log(dof / 2) + z) - dof / 2 * np.exp(z) - math.lgamma(dof / 2))
+    edges = np.arange(-10, 10 + RESIDUAL_BIN / 2, RESIDUAL_BIN)
+    best, found = -math.inf, 0.25
+    for variance in np.linspace(0, 8, 161):
+        prior = np.exp(-(z**2) / (2 * variance)) if variance > step**2 else (np.abs(z) < step / 2).astype(float)
+        density = np.convolve(error, prior, "same")
+        share = np.cumsum(density) / density.sum()
+        middle = np.interp(0.5, share, z)
+        chance = np.diff(np.interp(edges + middle, z, share))
+        likelihood = residuals @ np.log(np.maximum(chance, 1e-12))
+        if likelihood > best:
+            best, found = likelihood, float(variance)
+    return max(found, 0.25)
 
 
 def estimate_dispersions(model: DataFrame) -> tuple[DataFrame, dict]:
@@ -384,6 +453,8 @@ def estimate_dispersions(model: DataFrame) -> tuple[DataFrame, dict]:
     )
     a0, a1, trend_type = fit_trend(gene_wise)
     trend = F.lit(a0) + F.lit(a1) / F.col("base_mean")
+    if trend_type == "local":
+        trend = trend_at(F.col("base_mean"), *fit_local_trend(gene_wise))
     with_trend = gene_wise.withColumn("disp_trend", F.when(F.col("base_mean") > 0, trend))
     resid = F.log(F.col("disp_gene")) - F.log(F.col("disp_trend"))
     scored = with_trend.filter(F.col("disp_gene") >= 100 * MIN_DISP).select(resid.alias("r"))
@@ -393,7 +464,12 @@ def estimate_dispersions(model: DataFrame) -> tuple[DataFrame, dict]:
     m = model.select(F.size("samples")).first()[0]
     p = model.select(F.size("coef_names")).first()[0]
     dof = m - p
-    prior_var = max(var_log - float(trigamma(dof / 2.0)), 0.25) if dof > 0 else 0.25
+    if 0 < dof <= 3 and med is not None:
+        place = F.floor((F.col("r") - F.lit(med) + 10) / RESIDUAL_BIN).cast("int")
+        counted = dict(scored.groupBy(place).count().collect())  # at most one row a bin within reach
+        prior_var = prior_variance(np.array([counted.get(k, 0) for k in range(round(20 / RESIDUAL_BIN))], dtype=float), dof)
+    else:
+        prior_var = max(var_log - float(trigamma(dof / 2.0)), 0.25) if dof > 0 else 0.25
     log_sd = math.sqrt(var_log)
     schema = T.StructType(
         [
@@ -477,7 +553,7 @@ def adjust_pvalues(results: DataFrame, alpha: float = 0.05, n_thresholds: int =
         counts = np.array([r["rejections"] for r in rej], dtype=float)
         idx = 0
         if counts.size and counts.max() > 10:
-            smooth = np.convolve(np.pad(counts, 2, mode="edge"), np.ones(5) / 5, mode="valid")
+            smooth = local_line(np.array(thetas), counts, np.ones(len(counts)), np.array(thetas), 0.2)
             rms = math.sqrt(float(np.mean((counts - smooth) ** 2)))
             idx = int(np.argmax(counts > smooth.max() - rms))
         chosen_cut = rej[idx]["cut"] if rej else None

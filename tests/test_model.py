@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from runon.functions.special import f_quantile, lgamma, trigamma
 from runon.operators import model
@@ -87,3 +88,61 @@ def test_no_gene_is_filtered_without_gain(spark):
     rows = [(f"G{i}", 10.0 + i, 0.5) for i in range(40)]
     out, _ = model.adjust_pvalues(spark.createDataFrame(rows, "gene_id string, base_mean double, pvalue double"))
     assert out.where("padj IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("dof", [1, 2, 3])
+def test_prior_width_with_few_spare_samples(dof):
+    r = np.random.default_rng(dof)
+    for width in (0.5, 2.0, 4.0):
+        logs = r.normal(0, width**0.5, 40_000) + np.log(r.chisquare(dof, 40_000) / dof)
+        counted, _ = np.histogram(logs - np.median(logs), bins=np.arange(-10, 10.1, model.RESIDUAL_BIN))
+        assert abs(model.prior_variance(counted.astype(float), dof) - width) < 0.15 * width + 0.05
+
+
+def test_curved_trend_is_followed(spark):
+    r = np.random.default_rng(2)
+    means = np.exp(r.uniform(1, 9, 3000))
+    true = np.exp(-3 + 0.3 * (np.log(means) - 5) ** 2)  # dispersion that falls and rises again, as no parametric trend does
+    rows = [(float(m), float(d)) for m, d in zip(means, true * np.exp(r.normal(0, 0.3, 3000)))]
+    genes = spark.createDataFrame(rows, "base_mean double, disp_gene double")
+    trend = model.trend_at(genes.base_mean, *model.fit_local_trend(genes))
+    found = np.array([x[0] for x in genes.select(trend).collect()])
+    inner = (means > np.exp(1.5)) & (means < np.exp(8.5))
+    assert np.abs(np.log(found / true))[inner].mean() < 0.35 < np.abs(np.log(true.mean() / true))[inner].mean()
+
+
+def test_local_line_is_exact_on_lines():
+    x = np.array([0.0, 1, 2, 4, 8, 9])
+    assert np.allclose(model.local_line(x, 3 * x - 1, np.ones(6), np.array([-1.0, 3, 9]), 0.7), [-4, 8, 26])
+
+
+def test_effects_of_batches_that_are_conditions_cannot_be_told(spark):
+    rows = [("a", "x", "1"), ("b", "x", "1"), ("c", "y", "2"), ("d", "y", "2")]
+    with pytest.raises(ValueError, match="apart"):
+        model.design_rows(spark.createDataFrame(rows, "sample string, condition string, batch string"), "x", batch=True)
+    assert model.design_rows(spark.createDataFrame([*rows, ("e", "y", "1")], "sample string, condition string, batch string"), "x", True).count() == 5
+
+
+def test_ma_table_and_summary(spark):
+    rows = [("a", 100.0, 7.0, 0.01), ("b", 0.0, -7.0, None), ("c", 10.0, 6.0, 0.05), ("d", 1.0, -1.0, 0.04), ("e", 1.0, None, None)]
+    results = spark.createDataFrame(rows, "gene_id string, base_mean double, log2_fold_change double, padj double")
+    ma = {r.gene_id: (r.x, r.y, r.color, r["shape"]) for r in model.ma_table(results).collect()}
+    assert ma == {
+        "a": (2.0, 6.0, "red", 24), "b": (None, -6.0, "grey", 25), "c": (1.0, 6.0, "grey", 21), "d": (0.0, -1.0, "red", 21), "e": (0.0, None, "grey", 21),
+    }
+    assert tuple(model.regulation_summary(results).first()) == (3, 1, 1, 1.0)
+    assert tuple(model.regulation_summary(results.where("gene_id = 'c'")).first()) == (1, 0, 0, None)
+
+
+def test_components_separate_conditions(spark):
+    # Made-up stabilised counts: two groups of samples differ in every gene.
+    values = [(f"g{g}", s, 5.0 + g % 7 + (g % 3 + 1) * (s in "ab") + 0.01 * (s in "ac")) for g in range(40) for s in "abcd"]
+    labels = spark.createDataFrame([(s, "x" if s in "ab" else "y") for s in "abcd"], "sample string, condition string")
+    got = {r["sample"]: r for r in model.sample_pca(spark.createDataFrame(values, "gene_id string, sample string, vst double"), labels).collect()}
+    assert got["a"].pc1 * got["b"].pc1 > 0 > got["a"].pc1 * got["c"].pc1 and got["a"].pc1_share > 0.99
+
+
+def test_stabilised_counts_follow_the_formula(spark):
+    got = model.vst(spark.createDataFrame([(0.0,), (100.0,)], "normalized double"), 0.1, 2.0).collect()
+    want = [math.log2((3 + 0.2 * q + 2 * math.sqrt(0.1 * q * (3 + 0.1 * q))) / 0.4) for q in (0, 100)]
+    assert [r.vst for r in got] == pytest.approx(want)
