@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.llm.graph import connected_components
-from runon.llm.words import mixed, window_hashes, word_hashes
+from runon.llm.words import in_parts, mixed, window_hashes, word_hashes
 from runon.session import stored
 
 SHINGLE_WORDS = 5
@@ -34,8 +34,6 @@ CELLS, CHUNK = 1 << 20, 1 << 14
 SMALL = 4
 #: One number per global order.
 ORDERS = (1, 2, 3)
-#: Documents whose shingles a task holds at once.
-ROWS_AT_ONCE = 256
 #: Rounds that compare each document with one other before all remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -100,13 +98,6 @@ def _popularity(profile: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(total, 1) / usual)), 0, 63).astype(np.uint8)
 
 
-def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows, a few at a time, so that results of long texts don't pile up in a task."""
-    for batch in batches:
-        for k in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch[k : k + ROWS_AT_ONCE]
-
-
 def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[pd.DataFrame]:
     """Elements to look up in other documents, and how many may be found there before a link is possible.
 
@@ -115,7 +106,7 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
     Very common elements need no look-up. If too few others are left, a link is possible whatever
     is found, and ``spare`` is negative; partners still look for those that are left.
     """
-    for batch in _in_parts(batches):
+    for batch in in_parts(batches):
         rows = []
         for doc, text in zip(batch["doc"], batch["text"]):
             s = shingle_set(text)
@@ -129,7 +120,7 @@ def _tried(batches: Iterator[pd.DataFrame], popularity: np.ndarray) -> Iterator[
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in _in_parts(batches):
+    for batch in in_parts(batches):
         found = [s for s in map(shingle_set, batch["text"]) if len(s)]
         yield pd.DataFrame({"same": [_identity(s) for s in found], "tokens": [s.view(np.int64) for s in found]})
 

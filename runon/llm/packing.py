@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runon.llm.words import in_parts
 from runon.session import stored
 
 CAPACITY = 2048
@@ -62,7 +63,7 @@ def token_pieces(
     end = np.array([END], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 ids = token_ids(text, path) + end

@@ -7,8 +7,13 @@ have equal hashes; two different words share one with a chance of about 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
+#: Documents whose results a task holds at once.
+ROWS_AT_ONCE = 256
 SPACES = b" \t\n\x0b\x0c\r"
 #: The same words as a regular expression for Spark's JVM functions.
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
@@ -21,6 +26,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, dtype=np.uint64)
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, a few at a time, so that results of long texts don't pile up in a task."""
+    for batch in batches:
+        for k in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch[k : k + ROWS_AT_ONCE]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scatter the bits of 64-bit values (a bijection, so equality is kept)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
