@@ -221,6 +221,29 @@ def genome_index(spark: SparkSession, data_dir: str) -> GenomeIndex:
     return GenomeIndex(genome, keep)
 
 
+def read_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each sample that are left after every step, from raw files to unique placements.
+
+    Mates and repeated records count singly. Every sample of the run table has a row.
+    """
+    r = Reads(spark, data_dir)
+    runs = fastq.run_samples(r.run_table)
+    raw = r.records.select(fastq.run_of_path(F.col("path")).alias("run")).join(runs, "run").select(F.col("sample_accession").alias("sample"))
+    trimmed = stored(r.trimmed()[0], "trimmed")
+    depleted = stored(ops.deplete_rrna(trimmed, r.sequences(RRNA), pair_rule="both")[0], "depleted")
+    steps = {"raw_reads": raw, "valid_reads": r.ingested, "trimmed_reads": trimmed, "rrna_free_reads": depleted}
+    placed = mapping_report(place_reads(depleted, genome_index(spark, data_dir)))
+    found = runs.select(F.col("sample_accession").alias("sample")).distinct()
+    for name, rows in steps.items():
+        found = found.join(rows.groupBy("sample").agg(F.count("*").alias(name)), "sample", "left")
+    found = found.join(placed, "sample", "left").fillna(0)
+    mapped = F.col("mapped") + F.col("multi_mapped")
+    return found.select(
+        "sample", *steps, mapped.alias("mapped_reads"), F.col("mapped").alias("unique_reads"),
+        F.try_divide(mapped.cast("double"), F.col("rrna_free_reads")).alias("mapped_share"),
+    )
+
+
 def write_mapping(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write placements so that a region can be read alone, and each sample's mapped, multi-mapped and unmapped records."""
     placed = stored(map_reads(spark, data_dir), "placements")

@@ -51,19 +51,27 @@ def five_prime_tracks(spark: SparkSession, data_dir: str, flag: int = FIRST_MATE
     return coverage.depth_runs(coverage.five_prime_marks(kept))
 
 
-def strand_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-on signal per sample and transcript strand: depth of 5' ends, and depth over the sample's factor.
+def strand_runs(study: Study) -> DataFrame:
+    """Depth of 5' ends per sample and transcript strand, blacklist removed, as runs of equal depth.
 
     Single-end reads and first mates count, so samples of both kinds have tracks. The strand is the
-    transcript's by the study's library type. ``signal`` is null where the sample has no factor.
+    transcript's by the study's library type.
     """
-    study = Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))
     records = mapped_records(study.alignments).filter(bit_unset("flag", SECOND_MATE)).select("sample", "chrom", "start", "end", "strand")
     marks = coverage.five_prime_marks(coverage.exclude_overlapping(records, study.blacklist))
     if study.library_type == FIRSTSTRAND:
         marks = marks.withColumn("strand", F.translate("strand", "+-", "-+"))
+    return coverage.depth_runs(marks, by=("sample", "strand"))
+
+
+def strand_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-on signal per sample and transcript strand: depth of 5' ends, and depth over the sample's factor.
+
+    ``signal`` is null where the sample has no factor.
+    """
+    study = Study(spark, data_dir, share_counts=("deserts", "long_gene_ends"))
     factors = Normalisation.of_study(study).model_factors().select("sample", "size_factor")
-    runs = coverage.depth_runs(marks, by=("sample", "strand")).join(F.broadcast(factors), "sample", "left")
+    runs = strand_runs(study).join(F.broadcast(factors), "sample", "left")
     signal = F.col("depth") / F.col("size_factor")
     return runs.select("sample", "strand", "chrom", "start", "end", "depth", signal.alias("signal"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import duck, sql_text
 from runon.operators import coverage, intervals, reads
-from runon.plans import counts, tracks
+from runon.plans import counts, profiles, tracks
 from runon.plans.study import Study
 from runon.sources.alignments import parse_alignments, read_region, write_sorted_alignments
 
@@ -112,3 +112,73 @@ def test_read_distributions(spark):
         (1, "copies", 1, 1), (1, "copies", 2, 2), (1, "gc_percent", 50, 2), (1, "gc_percent", 67, 1), (1, "length", 3, 1), (1, "length", 4, 2),
         (2, "copies", 1, 1), (2, "gc_percent", 13, 1), (2, "length", 8, 1),
     ]
+
+
+def direct_marks(data_dir, turned):
+    """Marked bases by the masked records, one by one."""
+    records = duck(data_dir, sql_text("exclude_blacklist"))
+    records = records[records["flag"] & 128 == 0]
+    at = records["start"].where(records["strand"] == "+", records["end"] - 1)
+    return Counter(zip(records["sample"], records["strand"].map(turned), records["chrom"], at))
+
+
+def test_profiles_around_start_sites(spark, odd):
+    study = Study(spark, odd)
+    assert study.library_type == "fr-firststrand"
+    marks = direct_marks(odd, {"+": "-", "-": "+"})
+    sizes = {r.chrom: r.size for r in study.chrom_sizes.collect()}
+    genes = []
+    for r in counts.neighbour_filter(spark, odd).collect():
+        site = max(r.start - 2500, 0) if r.strand == "+" else min(r.end + 2500, sizes[r.chrom]) - 1
+        genes.append((r, site, 1 if r.strand == "+" else -1))
+    by_place = {}
+    for (sample, strand, chrom, at), n in marks.items():
+        by_place.setdefault((chrom, at), []).append((sample, strand, n))
+
+    want = Counter()
+    for r, site, way in genes:
+        for k in range(-1000, 1001):
+            for sample, strand, n in by_place.get((r.chrom, site + way * k), ()):
+                want[sample, strand == r.strand, k] += n
+    got = profiles.metagene_profile(spark, odd).collect()
+    samples = {r.sample for r in got}
+    assert len(got) == len(samples) * 2 * 2001 and sum(r.marks for r in got) == sum(want.values()) > 0
+    factors = {r.sample: r.model_factor for r in counts.size_factors(spark, odd).collect()}
+    for r in got:
+        assert r.marks == want[r.sample, r.sense, r.position]
+        assert r.mean_signal == pytest.approx(r.marks / len(genes) / factors[r.sample])
+
+    genome = {}
+    for c in sorted(spark.read.parquet(odd + "/ref_sequences.parquet").where("path = 'ref/genome.fa'").distinct().collect()):
+        genome[c.contig] = genome.get(c.contig, "") + c.seq.upper()
+    found = {(r.chrom, r.start, r.transcript_id): r for r in profiles.pause_sites(spark, odd).collect()}
+    assert len(found) == len(genes)
+    for r, site, way in genes:
+        own = {}
+        for k in range(-250, 251):
+            n = sum(n for _, strand, n in by_place.get((r.chrom, site + way * k), ()) if strand == r.strand)
+            if n:
+                own[k] = n
+        row = found[r.chrom, r.start, r.transcript_id]
+        if not own:
+            assert (row.site, row.site_offset, row.marks, row.promoter_marks, row.sequence) == (None, None, 0, 0, None)
+            continue
+        best = min(own, key=lambda k: (-own[k], k))
+        at = site + way * best
+        motif = "".join(genome[r.chrom][p] if 0 <= p < len(genome[r.chrom]) else "N" for p in range(at - 10, at + 11))
+        if way < 0:
+            motif = motif[::-1].translate(str.maketrans("ACGT", "TGCA"))
+        assert (row.site, row.site_offset, row.marks, row.promoter_marks, row.sequence) == (at, best, own[best], sum(own.values()), motif)
+
+
+def test_rank_correlation_of_samples(spark):
+    table = {"a": [0, 0, 5, 9], "b": [1, 2, 3, 4], "c": [0, 0, 10, 18], "d": [7, 7, 7, 7]}
+    rows = [("chr1", k, k + 1, f"g{k}", "+", s, n) for s, values in table.items() for k, n in enumerate(values)]
+    df = spark.createDataFrame(rows, "chrom string, start long, end long, gene_id string, strand string, sample string, count long")
+    design = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "x"), ("d", "y")], "sample string, condition string")
+    names = F.array(*map(F.lit, table))
+    got = {(r.sample_a, r.sample_b): r for r in profiles.compared_samples(df, names, design).collect()}
+    assert {k: r.same_condition for k, r in got.items()} == {(a, b): (a + b) in ("ac", "bd") for a in "abcd" for b in "abcd" if a < b}
+    assert got["a", "b"].correlation == pytest.approx(0.948683, abs=1e-6) and got["a", "c"].correlation == pytest.approx(1)
+    assert got["a", "d"].correlation is None and (got["a", "c"].regions, got["a", "b"].regions) == (2, 4)
+    assert {r.regions for r in profiles.compared_samples(df.where("false"), names, design).collect()} == {0}
