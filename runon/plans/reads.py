@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from runon.operators import reads as ops
 from runon.operators import samples
-from runon.operators.mapping import GenomeIndex, mapping_report, place_reads
+from runon.operators.mapping import WORD_BUCKETS, GenomeIndex, mapping_report, place_reads
 from runon.session import stored, work_dir
 from runon.sources import fastq
 from runon.sources.alignments import write_sorted_alignments
@@ -191,10 +191,6 @@ def run_folder(spark: SparkSession, data_dir: str, job: str, tables: tuple[str,
     return f"{work_dir(spark)}/{job}/{tag[:32]}"
 
 
-#: Buckets of the genome's word tables, which joins then read without a shuffle.
-WORD_BUCKETS = 64
-
-
 def genome_index(spark: SparkSession, data_dir: str) -> GenomeIndex:
     """The study's genome index, kept in the work folder and used again until the sequences change.
 
@@ -210,8 +206,7 @@ def genome_index(spark: SparkSession, data_dir: str) -> GenomeIndex:
         path, table = f"{folder}/{name}", f"runon_{os.path.basename(folder)}_{name.replace('-', '_')}"
         if not _exists(spark, f"{path}/_SUCCESS"):
             spark.sql(f"DROP TABLE IF EXISTS {table}")
-            words = build().repartition(WORD_BUCKETS, "word")
-            words.write.mode("overwrite").option("path", path).bucketBy(WORD_BUCKETS, "word").sortBy("word").saveAsTable(table)
+            build().write.mode("overwrite").option("path", path).bucketBy(WORD_BUCKETS, "word").sortBy("word").saveAsTable(table)
         elif not spark.catalog.tableExists(table):
             columns = ", ".join(f"{c} {kind}" for c, kind in spark.read.parquet(path).dtypes)
             buckets = f"CLUSTERED BY (word) SORTED BY (word) INTO {WORD_BUCKETS} BUCKETS"
