@@ -5,7 +5,9 @@
     python -m runon.cli filter   --data STUDY --out OUT   # filtered body counts + selection funnel
     python -m runon.cli tracks   --data STUDY --out OUT   # coverage and 5' bedGraph tracks per sample
     python -m runon.cli report   --data STUDY --out OUT   # results, MA table, summary, PCA
-    python -m runon.cli reads    --data STUDY --out OUT   # trimmed reads, QC report, adapters, depleted reads
+    python -m runon.cli reads    --data STUDY --out OUT   # trimmed reads, QC, adapters, reads without rRNA and how many were dropped
+    python -m runon.cli map      --data STUDY --out OUT   # reads placed on the genome, sorted, with a report per sample
+    python -m runon.cli workflow --data STUDY --out OUT   # from raw reads to BED files and count tables, resumable
     python -m runon.cli load     --data RAW --out STUDY   # study tables from FASTA, FASTQ, GTF, BED, CSV and SAM files
     python -m runon.cli compare  --data COUNTS --out OUT  # tests of pairs of conditions, from wide count tables
 
@@ -37,13 +39,19 @@ def regions(spark: SparkSession, data: str, out: str) -> None:
 
 
 def counts(spark: SparkSession, data: str, out: str) -> None:
-    from runon.operators.model import materialize
     from runon.plans.study import Study
-    from runon.sources.sinks import write_counts
 
     study = Study(spark, data)
     _write_table(study.strandedness, os.path.join(out, "strandedness"))
-    table = materialize(study.count_all())
+    _write_region_counts(study.count_all(), out)
+
+
+def _write_region_counts(table: DataFrame, out: str) -> None:
+    """The four region sets' counts as wide tables."""
+    from runon.session import stored
+    from runon.sources.sinks import write_counts
+
+    table = stored(table, "region-counts")
     names = sorted(r[0] for r in table.select("sample").distinct().collect())
     keys = {
         "long_gene_ends": ["chrom", "start", "end", "gene_id", "score", "strand"],
@@ -107,10 +115,23 @@ def reads(spark: SparkSession, data: str, out: str) -> None:
     _write_table(ops.read_qc(kept), os.path.join(out, "read_qc"))
     depleted, marks = ops.deplete_rrna(kept, r.sequences(RRNA))
     write_reads(depleted, os.path.join(out, "depleted"))
-    report = marks.groupBy("sample").agg(
-        F.count_if(~F.col("_hit")).alias("not_rrna"), F.count_if(F.col("_hit")).alias("rrna")
-    )
-    _write_table(report, os.path.join(out, "rrna_report"))
+    left = depleted.groupBy("sample").agg(F.count("*").alias("kept"))
+    report = marks.groupBy("sample").agg(F.count("*").alias("reads")).join(left, "sample", "left").fillna(0)
+    _write_table(report.select("sample", "kept", (F.col("reads") - F.col("kept")).alias("dropped")), os.path.join(out, "rrna_report"))
+
+
+def map_step(spark: SparkSession, data: str, out: str) -> None:
+    from runon.plans.reads import write_mapping
+
+    write_mapping(spark, data, out)
+
+
+def workflow(spark: SparkSession, data: str, out: str) -> None:
+    """Raw reads to region files and count tables."""
+    from runon.plans.reads import fastq_to_counts
+
+    regions(spark, data, out)
+    _write_region_counts(fastq_to_counts(spark, data), out)
 
 
 def load(spark: SparkSession, data: str, out: str) -> None:
@@ -127,7 +148,7 @@ def compare(spark: SparkSession, data: str, out: str, exclude: Sequence[str] = (
 
 STEPS = {
     "regions": regions, "counts": counts, "filter": filter_bodies, "tracks": tracks, "report": report, "reads": reads,
-    "load": load, "compare": compare,
+    "load": load, "compare": compare, "map": map_step, "workflow": workflow,
 }
 
 

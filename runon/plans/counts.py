@@ -239,7 +239,7 @@ def normalize_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_samples(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ()) -> DataFrame:
     """Desert, long-gene-end and filtered body counts without the named samples."""
     study = Study(spark, data_dir, share_counts=True)
-    counts = study.count_all().filter(F.col("region_set").isin("deserts", "long_gene_ends"))
+    counts = study.shared_counts.filter(F.col("region_set").isin("deserts", "long_gene_ends")).select("region_set", *COUNT_COLUMNS)
     bodies = Selection(study).filtered_counts().select(
         F.lit("filtered_bodies").alias("region_set"),
         "chrom", "start", "end", "gene_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runon.operators import intervals, regions
 from runon.plans.study import Study
+from runon.session import stored
 from runon.sources.annotation import parse_annotation
 
 
@@ -100,13 +101,16 @@ def build_region_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_region_sets(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write each region set as a headerless BED file in natural chromosome order."""
+    """Write each region set as a headerless BED file in natural chromosome order.
+
+    Deserts have three columns, genes and long-gene ends six with the gene as name; promoters and
+    bodies have the transcript as a seventh.
+    """
     from runon.sources.sinks import write_bed
 
-    sets = build_region_sets(spark, data_dir).persist()
-    try:
-        for name in ("genes", "long_gene_ends", "deserts", "promoters", "bodies"):
-            part = sets.filter(F.col("region_set") == name).drop("region_set")
-            write_bed(part, f"{out_dir}/{name}.bed")
-    finally:
-        sets.unpersist()
+    sets = stored(build_region_sets(spark, data_dir), "region-sets").withColumn("score", F.lit(None).cast("string"))
+    place, gene = ["chrom", "start", "end"], ["gene_id", "score", "strand"]
+    columns = {"deserts": place, "genes": place + gene, "long_gene_ends": place + gene}
+    for name in ("genes", "long_gene_ends", "deserts", "promoters", "bodies"):
+        part = sets.filter(F.col("region_set") == name).select(columns.get(name, [*place, *gene, "transcript_id"]))
+        write_bed(part, f"{out_dir}/{name}.bed")

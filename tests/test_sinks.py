@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from runon.plans import regions
 from runon.sources import sinks
+from runon.sources.bed import BED3, BED6, read_bed
+from runon.sources.fastq import read_fastq
 
 
 def lines(spark, path):
@@ -27,3 +30,28 @@ def test_wide_counts_keep_the_sample_order(spark, tmp_path):
     got = spark.read.csv(str(tmp_path / "c"), sep="\t", header=True).collect()
     assert sorted(tuple(r) for r in got) == [("chr1", "100", "120", "h", "0", "1"), ("chr1", "9", "20", "g", "4", "3")]
     assert list(got[0].asDict()) == ["chrom", "start", "end", "gene_id", "b", "a"]
+
+
+def test_region_files_read_back(spark, odd, tmp_path):
+    regions.write_region_sets(spark, odd, str(tmp_path))
+    sets = regions.build_region_sets(spark, odd)
+    columns = {"deserts": BED3, "genes": BED6, "promoters": (*BED6, "transcript")}
+    for name, names in columns.items():
+        got = read_bed(spark, str(tmp_path / f"{name}.bed"), names, "*")
+        want = sets.where(F.col("region_set") == name).withColumn("strand", F.nullif("strand", F.lit(".")))
+        assert got.where("problem IS NOT NULL").count() == 0 and len(lines(spark, str(tmp_path / f"{name}.bed"))[0].split("\t")) == len(names)
+        keys = [c for c in names if c != "score"]
+        source = {"name": "gene_id", "transcript": "transcript_id"}
+        assert sorted(got.select(keys).collect(), key=str) == sorted(want.select([source.get(c, c) for c in keys]).collect(), key=str)
+
+
+def test_reads_and_tracks_read_back(spark, tmp_path):
+    reads = [("s", "R1", 1, "R1.1", 0, "ACGT", "@III"), ("s", "R1", 1, "R1.2", 1, "", ""), ("s", "R1", 2, "R1.1", 0, "GG", "##")]
+    df = spark.createDataFrame(reads, "sample string, run string, mate int, read_id string, record_no long, seq string, qual string")
+    sinks.write_reads(df, str(tmp_path / "reads"))
+    got = read_fastq(spark, str(tmp_path / "reads"), "*.gz").where("problem IS NULL").collect()
+    assert sorted(("mate=2" in r.path, r.header, r.seq, r.qual) for r in got) == [(m == 2, f"@{i}", s, q) for _, _, m, i, _, s, q in reads]
+    runs = [("a", "+", "chr1", 5, 9, 2.5), ("a", "+", "chr1", 1, 5, 1.0), ("b", "-", "chr2", 0, 1, 3.0)]
+    track = spark.createDataFrame(runs, "sample string, strand string, chrom string, start long, end long, signal double")
+    sinks.write_bedgraph(track, str(tmp_path / "tracks"), by=("sample", "strand"), value="signal")
+    assert lines(spark, str(tmp_path / "tracks" / "sample=a" / "strand=+")) == ["chr1\t1\t5\t1.0", "chr1\t5\t9\t2.5"]
