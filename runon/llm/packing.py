@@ -40,9 +40,9 @@ def _encoding(path: str):
     return tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str | None, path: str) -> bytes:
-    """Little-endian 32-bit token ids of a text; control strings in it are ordinary text."""
-    return np.array(_encoding(path).encode_ordinary(text or ""), dtype="<u4").tobytes()
+def token_ids(text: str | None, path: str, id_type: str = "<u4") -> bytes:
+    """Token ids of a text, little-endian 32-bit numbers by default; control strings in it are ordinary text."""
+    return np.array(_encoding(path).encode_ordinary(text or ""), dtype=id_type).tobytes()
 
 
 def token_pieces(
@@ -51,25 +51,28 @@ def token_pieces(
     text_col: str = "text",
     capacity: int = CAPACITY,
     vocabulary: str | None = None,
+    id_type: str = "<u4",
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each document's token ids and an end id, cut to fit a sequence.
 
     Only documents over ``capacity`` are cut: the first piece takes what the full
-    pieces leave. ``ids`` holds little-endian unsigned 32-bit numbers. A null text
+    pieces leave. ``ids`` holds little-endian unsigned numbers, of 32 bits or as ``id_type``
+    says; '<u2' halves what later steps move, for vocabularies of up to 65,536 ids. A null text
     is an empty one, which is its end id alone. ``vocabulary`` is a rank file that
     every executor can read; by default the one in the folder TOKENIZER_DIR.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    end = np.array([END], dtype="<u4").tobytes()
+    end = np.array([END], dtype=id_type).tobytes()
+    width = len(end)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches):
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                ids = token_ids(text, path) + end
-                total = len(ids) // 4
+                ids = token_ids(text, path, id_type) + end
+                total = len(ids) // width
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                rows += [(doc, k, a, b - a, ids[width * a : width * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
         _encoding.cache_clear()  # workers live on, and other steps need the memory
 
