@@ -20,18 +20,21 @@ from runon.functions.columns import (
     bit_unset,
     tag_int,
 )
+from runon.operators.intervals import spread
 
 
 def alignment_summary(alignments: DataFrame) -> DataFrame:
     """Per sample: records, templates, unique / multi / unmapped templates, flagged records, chrM share.
 
     Templates are summarised per (sample, qname) first, so the second
-    aggregation sees one row per template.
+    aggregation sees one row per template. There are nearly as many as records, so records
+    are dealt out by template before, and no task groups more than its share.
     """
     primary = bit_unset("flag", SECONDARY | SUPPLEMENTARY)
     mapped = bit_unset("flag", UNMAPPED)
-    nh = tag_int("tags", "NH")
-    per_template = alignments.groupBy("sample", "qname").agg(
+    nh = F.col("nh")
+    records = spread(alignments.select("sample", "qname", "flag", "rname", tag_int("tags", "NH").alias("nh")), "sample", "qname")
+    per_template = records.groupBy("sample", "qname").agg(
         F.count(F.lit(1)).alias("_records"),
         F.bool_or(primary & mapped & (nh == 1)).alias("_unique"),
         F.bool_or(primary & mapped & (nh > 1)).alias("_multi"),
