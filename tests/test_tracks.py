@@ -1,8 +1,11 @@
 """Coverage and record-report jobs against plain SQL statements."""
 
+import re
+
 import pytest
 
 from compare import assert_same, duck, sql_text
+from runon.operators.intervals import spread
 from runon.plans import analysis, tracks
 
 TRACK_JOBS = ["raw_coverage", "coverage_tracks", "five_prime_tracks", "exclude_blacklist", "unmapped_pairs", "alignment_summary"]
@@ -34,3 +37,11 @@ def test_coverage_area_equals_record_lengths(spark, sf001):
         F.sum(F.col("end") - F.col("start")).alias("a")
     )
     assert sorted(area.collect()) == sorted(lengths.collect())
+
+
+def test_rows_are_dealt_out_before_tasks_group_them(spark, sf001):
+    assert spread(spark.range(100_000), "id", rows=1000).rdd.getNumPartitions() == 100
+    for job, keys in {"alignment_summary": "sample, qname", "coverage_tracks": "sample, chrom, tile", "strand_tracks": "sample, strand, chrom, tile"}.items():
+        plan = getattr(tracks, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        dealt = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines() if "RepartitionByExpression" in line]
+        assert any(f"[{keys}]" in line for line in dealt), (job, dealt)
