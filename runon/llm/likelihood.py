@@ -29,7 +29,12 @@ FREQUENT = 2.0**-19
 #: Words whose probability a task remembers, and words it counts before it hands them on.
 REMEMBERED = 400_000
 END = 0  # the end token's place among word hashes
+#: Bits of a hash that lead to the pieces which share them.
+CELL_BITS = 20
+#: Characters of the texts that are scored together. Many words at once cost less than the same words in small lots.
+CHARS_AT_ONCE = 6_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(64 - CELL_BITS)
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -61,9 +66,14 @@ class Lattice:
         for n in {len(p) for p in scores}:
             own = [k for k, p in enumerate(self.pieces) if len(p) == n]
             *_, keys[own] = _hashes(_rows([self.pieces[k] for k in own]), 0)
+        keys *= _BASE  # spreads the last byte over the leading bits
         self._order = np.argsort(keys)
         self._keys, self._values = keys[self._order], np.array(list(scores.values()))[self._order]
         self._longest = max(map(len, scores))
+        cells, first, shared = np.unique(self._keys >> _SHIFT, return_index=True, return_counts=True)
+        self._first = np.full(1 << CELL_BITS, -1, dtype=np.int32)
+        self._first[cells.view(np.int64)] = first
+        self._most = shared.max()
 
     def _forward(self, data: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """Log probability of each prefix of each word, and the arcs as ``(start, end, rows, piece)``."""
@@ -72,10 +82,16 @@ class Lattice:
         arcs = []
         for start in range(data.shape[1]):
             for end, h in enumerate(_hashes(data[:, : start + self._longest], start), start + 1):
-                place = np.minimum(np.searchsorted(self._keys, h), len(self._keys) - 1)
-                rows = np.flatnonzero(self._keys[place] == h)
+                h = h * _BASE
+                place = self._first.take((h >> _SHIFT).view(np.int64))
+                rows = np.flatnonzero(place >= 0)
+                place, wanted = place[rows], h[rows]
+                for _ in range(self._most - 1):  # pieces of one cell follow each other
+                    place += self._keys.take(place) < wanted
+                    np.minimum(place, len(self._keys) - 1, out=place)
+                found = self._keys.take(place) == wanted
+                rows, place = rows[found], place[found]
                 if len(rows):
-                    place = place[rows]
                     total[end, rows] = np.logaddexp(total[end, rows], total[start, rows] + self._values[place])
                     arcs.append((start, end, rows, place))
         return total, arcs
@@ -131,6 +147,15 @@ def _tokens(text: str | None) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray
     return data, starts, ends, word_hashes(data, starts).view(np.int64)
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, with about CHARS_AT_ONCE of text at a time."""
+    for batch in batches:
+        chars = np.cumsum([len(text or "") for text in batch["text"]], dtype=np.int64)
+        for own in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(chars // CHARS_AT_ONCE)) + 1):
+            if len(own):
+                yield batch.iloc[own]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, spelling, n)`` over all texts in column ``text``; the ends of texts are a word without spelling."""
 
@@ -210,20 +235,29 @@ def score_texts(
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, float] = {}
         gain = np.log10(counts + 1.0)
-        for batch in (b.iloc[k : k + 500] for b in batches for k in range(0, len(b), 500)):
+        for batch in _parts(batches):
             if len(known) > REMEMBERED:
                 known.clear()
             known[END] = lattice.end
-            found, new = [], {}
+            found, spans_of = [], []
             for text in batch["text"]:
                 data, starts, ends, words = _tokens(text)
                 words, first, times = np.unique(np.append(words, END), return_index=True, return_counts=True)
                 found.append((len(starts) + 1, words, times))
-                new |= {w: data[starts[k] : ends[k]] for w, k in zip(words.tolist(), first.tolist()) if w not in known}
+                spans_of.append((data, starts, ends, first))
+            begins = np.cumsum([0, *(len(words) for _, words, _ in found)])
+            distinct, at, place_of = np.unique(np.concatenate([f[1] for f in found]), return_index=True, return_inverse=True)
+            owner = np.searchsorted(begins, at, side="right") - 1
+            new = {}
+            for w, k, own in zip(distinct.tolist(), (at - begins[owner]).tolist(), owner.tolist()):
+                if w not in known:
+                    data, starts, ends, first = spans_of[own]
+                    new[w] = data[starts[first[k]] : ends[first[k]]]
             known.update(zip(new, lattice.word_scores(list(new.values())).tolist()))
+            values = np.array([known[w] for w in distinct.tolist()])[place_of]
             rows = []
-            for doc, (n, words, times) in zip(batch["id"], found):
-                value = float(times @ np.array([known[w] for w in words.tolist()]))
+            for doc, begin, (n, words, times) in zip(batch["id"], begins.tolist(), found):
+                value = float(times @ values[begin : begin + len(words)])
                 place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
                 here = frequent[place] == words if len(frequent) else np.zeros(len(words), dtype=bool)
                 gained = float(times[here] @ gain[place[here]]) if here.any() else 0.0

@@ -225,3 +225,26 @@ def test_scores_and_base_scores(spark):
 def test_vocabulary_has_every_byte():
     pieces = likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
     assert {bytes([k]) for k in range(256)} <= set(pieces)
+
+
+def test_words_of_many_texts_are_scored_together(spark, monkeypatch):
+    # Made-up texts that share most of their words.
+    texts = [" ".join(f"word{(i * k) % 1500}" for k in range(1, 40)) for i in range(1500)]
+    pieces = likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    lattice = likelihood.initial_lattice(pieces, log(0.5))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    lots = spark.sparkContext.accumulator(0)
+
+    class Counted:
+        end = lattice.end
+
+        def word_scores(self, words):
+            lots.add(1)
+            return lattice.word_scores(words)
+
+    monkeypatch.setattr(likelihood, "fit_lattice", lambda words, pieces: Counted())
+    got = {r.row: r.score for r in likelihood.score_texts(docs, docs).collect()}
+    assert lots.value == 1
+    for doc in (0, 7, 1499):
+        expected = (lattice.word_scores(texts[doc].encode().split()).sum() + lattice.end) / log(10)
+        assert got[doc] == pytest.approx(expected)
