@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runon.operators.intervals import BROADCAST_MAX_ROWS, at_most_rows, merge_intervals, spread
+from runon.operators.intervals import BROADCAST_MAX_ROWS, TASK_ROWS, at_most_rows, merge_intervals, spread
 from runon.session import reuse
 
 TILE = 1_000_000
@@ -30,11 +30,14 @@ def depth_runs(intervals: DataFrame, tile: int = TILE, by: Sequence[str] = ("sam
     columns that tell tracks apart, if not the sample alone.
     """
     iv = intervals.filter(F.col("end") > F.col("start"))
+    tile_of = lambda c: F.floor(F.col(c) / tile).cast("long")
+    # Nearly every event has a position of its own, so tiles are dealt out before events are summed. Intervals are
+    # dealt out whole, to the tiles of their ends: a task that reads them holds half as many rows.
+    touched = F.explode(F.array_distinct(F.array(tile_of("start"), tile_of("end")))).alias("tile")
+    dealt = spread(iv.select(*by, "chrom", "start", "end", touched), *by, "chrom", "tile", rows=TASK_ROWS // 2)
     ends = F.array(*(F.struct(F.col(c).alias("pos"), F.lit(d).alias("d")) for c, d in (("start", 1), ("end", -1))))
-    events = iv.select(*by, "chrom", F.inline(ends)).withColumn("tile", F.floor(F.col("pos") / tile).cast("long"))
-    # Nearly every event has a position of its own, so tiles are dealt out before events are summed.
-    dealt = spread(events, *by, "chrom", "tile")
-    deltas = dealt.groupBy(*by, "chrom", "tile", "pos").agg(F.sum("d").alias("delta")).filter(F.col("delta") != 0)
+    events = dealt.select(*by, "chrom", "tile", F.inline(ends)).where(tile_of("pos") == F.col("tile"))
+    deltas = events.groupBy(*by, "chrom", "tile", "pos").agg(F.sum("d").alias("delta")).filter(F.col("delta") != 0)
     tiles = deltas.groupBy(*by, "chrom", "tile").agg(
         F.sum("delta").alias("_tsum"), F.min("pos").alias("_tfirst")
     )

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from compare import assert_same, duck, sql_text
+from runon.operators import coverage
 from runon.operators.intervals import spread
 from runon.plans import analysis, tracks
 
@@ -45,3 +46,14 @@ def test_rows_are_dealt_out_before_tasks_group_them(spark, sf001):
         plan = getattr(tracks, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         dealt = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines() if "RepartitionByExpression" in line]
         assert any(f"[{keys}]" in line for line in dealt), (job, dealt)
+
+
+def test_intervals_are_dealt_out_whole(spark, monkeypatch):
+    rows = [("s", "c", 10 * k, 10 * k + 15) for k in range(50)] + [("s", "c", 990, 1010), ("s", "c", 950, 1000), ("s", "c", 1000, 3500)]
+    dealt = []
+    monkeypatch.setattr(coverage, "spread", lambda df, *keys, **options: dealt.append(df.count()) or spread(df, *keys, **options))
+    runs = coverage.depth_runs(spark.createDataFrame(rows, "sample string, chrom string, start long, end long"), tile=1000).collect()
+    assert dealt == [len(rows) + 3]  # only those with ends in two tiles go to both
+    got = {at: r.depth for r in runs for at in range(r.start, r.end)}
+    expected = [sum(start <= at < end for *_, start, end in rows) for at in range(3600)]
+    assert [got.get(at, 0) for at in range(3600)] == expected
