@@ -15,6 +15,7 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +128,17 @@ def mix(
     sources = plan_sources(sized, "size", "source", weights)
     spark = docs.sparkSession
     # Buckets, and documents in each, both grow with the square root of a source's documents.
+    # An Arrow table needs no Python workers to become rows, and those would keep their memory after that.
     table = spark.createDataFrame(
-        [(k, s.name, s.size, s.target, isqrt(s.rows) + 1) for k, s in enumerate(sources)],
-        "k int, name string, source_size long, target double, buckets long",
+        pa.table(
+            {
+                "k": pa.array(range(len(sources)), pa.int32()),
+                "name": pa.array([s.name for s in sources], pa.string()),
+                "source_size": pa.array([s.size for s in sources], pa.int64()),
+                "target": pa.array([s.target for s in sources], pa.float64()),
+                "buckets": pa.array([isqrt(s.rows) + 1 for s in sources], pa.int64()),
+            }
+        )
     )
     block_words, quotas = block_quotas([s.target for s in sources])
     shards = shards or max(SHARDS, int(sum(s.target for s in sources) // SHARD_WORDS))
@@ -165,11 +174,14 @@ def mix(
         F.lit(0), F.least("size", F.round("target").cast("long") - turn * F.col("source_size") - at)
     )
     starts = F.transform(turns, lambda t: F.struct((t * F.col("source_size") + at).alias("start"), words(t).alias("words")))
+    # Spark copies a deterministic function into the filters on its result, and each copy takes
+    # a Python worker of its own in every task.
+    once = shard_of.asNondeterministic()
     columns = ["row", "size", "source_size", "target"]
     drawn = placed.select(*columns, "k", "order", F.filter(starts, lambda d: d.words > 0).alias("d"))
     block = lambda n: F.coalesce(F.floor(F.get("d", F.lit(n)).start / block_words), F.lit(0)).cast("long")
     repeats = int(np.ceil(MOST_REPEATS))
-    drawn = drawn.select("*", *(shard_of("k", block(n)).alias(f"shard{n}") for n in range(repeats)))
+    drawn = drawn.select("*", *(once("k", block(n)).alias(f"shard{n}") for n in range(repeats)))
     draws = F.transform(
         "d",
         lambda d, n: F.struct(

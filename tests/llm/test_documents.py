@@ -240,6 +240,12 @@ def test_mix_meets_targets_and_repeats(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_a_task_of_the_mix_needs_one_python_worker(spark):
+    docs = spark.createDataFrame([(k, prose(k, 20), "a") for k in range(5)], "doc_id long, text string, source string")
+    plan = mixing.mixed_rows(mixing.mix(docs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 # Packing
 
 
