@@ -14,6 +14,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runon.llm.words import in_parts
+from runon.operators.intervals import BROADCAST_MAX_ROWS, at_most_rows
 from runon.session import stored
 
 CAPACITY = 2048
@@ -52,6 +54,7 @@ def token_pieces(
     capacity: int = CAPACITY,
     vocabulary: str | None = None,
     id_type: str = "<u4",
+    numbered: bool = False,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each document's token ids and an end id, cut to fit a sequence.
 
@@ -60,24 +63,33 @@ def token_pieces(
     says; '<u2' halves what later steps move, for vocabularies of up to 65,536 ids. A null text
     is an empty one, which is its end id alone. ``vocabulary`` is a rank file that
     every executor can read; by default the one in the folder TOKENIZER_DIR.
+
+    With ``numbered``, ``_nth`` and ``_lot`` follow: how many pieces of the same length the
+    task made before, and the task. Store the table before use, as these hold for one run only.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     end = np.array([END], dtype=id_type).tobytes()
     width = len(end)
+    names = ["doc_id", "piece", "start", "length", "ids", *["_nth"] * numbered]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        made = [count() for _ in range(capacity + 1)]
         for batch in in_parts(batches):
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 ids = token_ids(text, path, id_type) + end
                 total = len(ids) // width
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                rows += [(doc, k, a, b - a, ids[width * a : width * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc, k, a, b - a, ids[width * a : width * b], next(made[b - a]))[: len(names)])
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         _encoding.cache_clear()  # workers live on, and other steps need the memory
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    if numbered:
+        return texts.mapInPandas(encode, f"{schema}, _nth long").withColumn("_lot", F.spark_partition_id())
+    return texts.mapInPandas(encode, schema)
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
@@ -158,12 +170,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, which is gapless from 0 in each sequence.
 
     Needs a ``length`` of 1 to ``capacity`` in every row; other columns pass
-    through. Equal rows are separate pieces. An empty table stays empty.
+    through. Equal rows are separate pieces. An empty table stays empty. Pieces that
+    come with ``_lot`` and ``_nth`` get their places where they lie; others are shuffled to be numbered.
     """
-    n = pieces.count()
-    shard = F.pmod(F.xxhash64(*[c for c, kind in pieces.dtypes if c != "ids"]), F.lit(n // SHARD_ROWS + 1))
-    pieces = pieces.withColumn("shard", shard)
-    sizes = stored(pieces.groupBy("length", "shard").agg(F.count("*").alias("n")), "lengths")
+    columns = [c for c in pieces.columns if c not in ("_lot", "_nth")]
+    if "_nth" not in pieces.columns:
+        pieces = _numbered(pieces)
+    sizes = stored(pieces.groupBy("length", "_lot").agg(F.count("*").alias("n")), "lengths")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most `capacity` rows
         counts[row["length"]] = row["n"]
@@ -177,17 +190,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             out[own, 0], out[own, 1] = places.of(int(value), number.to_numpy()[own])
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("shard")) - F.col("n")
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("doc_id", "piece")) - 1
-    numbered = pieces.withColumn("within", within).join(
-        sizes.select("length", "shard", before.alias("before")), ["length", "shard"]
-    )
-    columns = [c for c in pieces.columns if c != "shard"]
-    return numbered.select(*columns, place("length", F.col("before") + F.col("within")).alias("place")).select(
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("_lot")) - F.col("n")
+    key = F.col("_lot") * (capacity + 1) + F.col("length")
+    firsts = sizes.select(key.alias("_key"), before.alias("_before"))
+    firsts = F.broadcast(firsts) if at_most_rows(sizes, BROADCAST_MAX_ROWS) else firsts
+    numbered = pieces.withColumn("_key", key).join(firsts, "_key")
+    return numbered.select(*columns, place("length", F.col("_before") + F.col("_nth")).alias("place")).select(
         *columns, "place.sequence_id", "place.offset"
     )
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``_lot``, a share of them by hash, and ``_nth``, the number among those of one length in it."""
+    lots = pieces.count() // SHARD_ROWS + 1
+    lot = F.pmod(F.xxhash64(*[c for c, kind in pieces.dtypes if c != "ids"]), F.lit(lots))
+    nth = F.row_number().over(Window.partitionBy("length", "_lot").orderBy("doc_id", "piece")) - 1
+    return pieces.withColumn("_lot", lot).withColumn("_nth", nth)
+
+
 def packed_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, n_tokens, doc_ids, ids)``: whole training sequences from packed pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids", "length")))

@@ -296,3 +296,20 @@ def test_packed_documents_round_trip(odd_docs, no_docs):
     sequences = packing.packed_sequences(packed).toPandas()
     assert (sequences["ids"].map(len) == 4 * sequences["n_tokens"]).all()
     assert packing.pack(packing.token_pieces(no_docs)).count() == 0
+
+
+def test_numbered_pieces_get_places_without_moving(spark, tmp_path):
+    texts = [(k % 250, "word " * (k % 7) if k % 50 else "long " * 5000) for k in range(500)]  # all rows come twice
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    packing.token_pieces(docs, id_type="<u2", numbered=True).write.parquet(str(tmp_path / "pieces"))
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    packed = packing.pack(pieces)
+    kept = ["doc_id", "piece", "start", "length", "ids"]
+    assert packed.columns == [*kept, "sequence_id", "offset"]
+    where = lambda df: sorted(map(tuple, df.select(*kept, F.spark_partition_id()).collect()))
+    assert len({r[-1] for r in where(pieces)}) == 5 and where(packed) == where(pieces)
+    rows = packed.toPandas().sort_values(["sequence_id", "offset"])
+    for _, own in rows.groupby("sequence_id"):
+        assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= packing.CAPACITY
+    plain = packing.pack(packing.token_pieces(docs))
+    assert rows["sequence_id"].nunique() == plain.select("sequence_id").distinct().count()
